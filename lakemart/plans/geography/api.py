@@ -1 +1,74 @@
-"""Entry points of this domain."""
+"""Entry points of the geography domain: each takes a session and the folder holding the raw
+``town_snapshots`` and ``metro_areas`` tables and returns a DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakemart.plans.geography import queries as q
+from lakemart.plans.geography.mart import GeographyMart
+from lakemart.session import Tables
+
+# Search text used by the lookup entry point when none is given.
+DEFAULT_SEARCH = "santa"
+
+
+def mart(spark: SparkSession, root: str) -> GeographyMart:
+    t = Tables(spark, root)
+    return GeographyMart(t.town_snapshots, t.metro_areas)
+
+
+def town_version_log(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).town_version_log
+
+
+def town_current(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).town_current
+
+
+def cleaned_municipios(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).cleaned_municipios
+
+
+def dim_estado(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).dim_estado
+
+
+def dim_regiao(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).dim_regiao
+
+
+def cleaned_regioes_metropolitanas(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).cleaned_regioes_metropolitanas
+
+
+def metro_bridge(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).metro_bridge
+
+
+def snapshot_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).snapshot_load_summary
+
+
+def region_summary(spark: SparkSession, root: str) -> DataFrame:
+    return q.region_summary(mart(spark, root))
+
+
+def top_states(spark: SparkSession, root: str) -> DataFrame:
+    return q.top_states(mart(spark, root))
+
+
+def metro_members(spark: SparkSession, root: str) -> DataFrame:
+    return q.metro_members(mart(spark, root))
+
+
+def hierarchy_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return q.hierarchy_comparison(mart(spark, root))
+
+
+def municipality_density(spark: SparkSession, root: str) -> DataFrame:
+    return q.municipality_density(mart(spark, root))
+
+
+def place_lookup(spark: SparkSession, root: str, termo: str = DEFAULT_SEARCH) -> DataFrame:
+    return q.place_lookup(mart(spark, root), termo)
