@@ -1 +1,87 @@
-"""Entry points of this domain."""
+"""Entry points of the weather domain: each takes a session and the folder holding the raw
+``weather_daily``, ``forecasts`` and ``air_quality`` tables and returns a DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakemart.plans.weather import queries as q
+from lakemart.plans.weather.mart import WeatherMart
+from lakemart.session import Tables
+
+
+def mart(spark: SparkSession, root: str) -> WeatherMart:
+    t = Tables(spark, root)
+    return WeatherMart(t.weather_daily, t.forecasts, t.air_quality)
+
+
+def historical_weather_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).historical_weather_upsert
+
+
+def daily_forecast_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).daily_forecast_upsert
+
+
+def air_quality_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).air_quality_upsert
+
+
+def cleaned_historical_weather(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).cleaned_historical_weather
+
+
+def cleaned_daily_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).cleaned_daily_forecast
+
+
+def cleaned_air_quality(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).cleaned_air_quality
+
+
+def dim_localidade(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).dim_localidade
+
+
+def dim_tempo_clima(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).dim_tempo_clima
+
+
+def fact_clima_historico(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).fact_clima_historico
+
+
+def fact_previsao_tempo(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).fact_previsao_tempo
+
+
+def fact_qualidade_ar(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).fact_qualidade_ar
+
+
+def regional_temperature(spark: SparkSession, root: str) -> DataFrame:
+    return q.regional_temperature(mart(spark, root))
+
+
+def air_quality_rank(spark: SparkSession, root: str) -> DataFrame:
+    return q.air_quality_rank(mart(spark, root))
+
+
+def north_vs_south(spark: SparkSession, root: str) -> DataFrame:
+    return q.north_vs_south(mart(spark, root))
+
+
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return q.forecast_accuracy(mart(spark, root))
+
+
+def extreme_days(spark: SparkSession, root: str) -> DataFrame:
+    return q.extreme_days(mart(spark, root))
+
+
+def seasonal_climate(spark: SparkSession, root: str) -> DataFrame:
+    return q.seasonal_climate(mart(spark, root))
+
+
+def fetch_null_columns(spark: SparkSession, root: str) -> DataFrame:
+    return q.fetch_null_columns(mart(spark, root).air)
