@@ -1 +1,75 @@
-"""Entry points of this domain."""
+"""Entry points of the catalogue domain: each takes a session and the folder holding the raw
+``api_pages`` and ``creatures`` tables and returns a DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakemart.plans.catalogue import queries as q
+from lakemart.plans.catalogue.mart import CatalogueMart
+from lakemart.session import Tables
+
+
+def mart(spark: SparkSession, root: str) -> CatalogueMart:
+    t = Tables(spark, root)
+    return CatalogueMart(t.api_pages, t.creatures)
+
+
+def list_page_crawl(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).list_page_crawl
+
+
+def page_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).page_dead_letters
+
+
+def creature_current(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).creature_current
+
+
+def dim_creature(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).dim_creature
+
+
+def dim_ability(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).dim_ability
+
+
+def dim_location_area(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).dim_location_area
+
+
+def dim_nature(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).dim_nature
+
+
+def creature_ability_bridge(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).creature_ability_bridge
+
+
+def strongest(spark: SparkSession, root: str) -> DataFrame:
+    return q.strongest(mart(spark, root))
+
+
+def type_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return q.type_distribution(mart(spark, root))
+
+
+def rarity(spark: SparkSession, root: str) -> DataFrame:
+    return q.rarity(mart(spark, root))
+
+
+def nature_fit(spark: SparkSession, root: str) -> DataFrame:
+    return q.nature_fit(mart(spark, root))
+
+
+def breeding_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return q.breeding_pairs(mart(spark, root))
+
+
+def stats_by_generation(spark: SparkSession, root: str) -> DataFrame:
+    return q.stats_by_generation(mart(spark, root))
+
+
+def common_abilities(spark: SparkSession, root: str) -> DataFrame:
+    return q.common_abilities(mart(spark, root))

@@ -30,6 +30,8 @@ def _norm(v):
         return None
     if isinstance(v, (decimal.Decimal, float)):
         return round(float(v), 4)
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
