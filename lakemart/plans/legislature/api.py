@@ -5,9 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import datetime as dt
+
+from lakemart.operators.incremental import month_work_list
+from lakemart.plans.legislature import loads
 from lakemart.plans.legislature import queries as q
 from lakemart.plans.legislature.mart import LegislatureMart
-from lakemart.session import Tables
+from lakemart.session import Tables, run_folder
 
 
 def mart(spark: SparkSession, root: str) -> LegislatureMart:
@@ -99,3 +103,36 @@ def expense_type_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_distinct_suppliers_approx(spark: SparkSession, root: str) -> DataFrame:
     return q.monthly_distinct_suppliers_approx(mart(spark, root))
+
+
+def cleaned_deputados(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned deputies refreshed by an append-only stream over the deputy table."""
+    folder = run_folder(spark, "cleaned_deputados")
+    target = f"{folder}/cleaned_deputados"
+    loads.refresh_cleaned_deputies(spark, f"{root}/deputies.parquet", target, f"{folder}/_checkpoint")
+    return spark.read.parquet(target)
+
+
+def cleaned_partidos(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned parties refreshed by an append-only stream over the party table."""
+    folder = run_folder(spark, "cleaned_partidos")
+    target = f"{folder}/cleaned_partidos"
+    loads.refresh_cleaned_parties(spark, f"{root}/parties.parquet", target, f"{folder}/_checkpoint")
+    return spark.read.parquet(target)
+
+
+def deputies_incremental_load(spark: SparkSession, root: str, mark: int = 0) -> DataFrame:
+    """Rows appended to a fresh bronze deputy table by one load from ``mark``."""
+    folder = run_folder(spark, "deputies_incremental_load")
+    return loads.load_deputies(spark, Tables(spark, root).deputies, f"{folder}/raw_deputados", f"{folder}/controle", mark)
+
+
+def votes_incremental_load(spark: SparkSession, root: str, as_of: dt.date = q.DEFAULT_AS_OF) -> DataFrame:
+    """Votes inserted into a fresh bronze vote table by one load with no stored mark."""
+    folder = run_folder(spark, "votes_incremental_load")
+    return loads.load_votes(spark, Tables(spark, root).votes, f"{folder}/raw_votacoes", f"{folder}/controle", as_of)
+
+
+def expense_month_work_list(spark: SparkSession, root: str, as_of: dt.date = q.DEFAULT_AS_OF) -> DataFrame:
+    """Deputy x month requests from three months before ``as_of`` through its month."""
+    return month_work_list(Tables(spark, root).deputies, "id", as_of)

@@ -139,12 +139,18 @@ def expense_quality_report(expenses: DataFrame) -> DataFrame:
     return violation_counts(expenses.distinct(), expense_rules())
 
 
-def clean_votes(votes: DataFrame) -> DataFrame:
-    """Typed votes, one row per trimmed vote id; needs id and date text."""
+def clean_votes(votes: DataFrame, one_per_id: bool = True) -> DataFrame:
+    """Typed votes, one row per trimmed vote id; needs id and date text.
+
+    A streaming caller passes ``one_per_id=False`` and deduplicates against the stored
+    table instead, so no streaming state is kept per id.
+    """
     trimmed = votes.withColumn("id", clean_text("id")).filter(
         F.col("id").isNotNull() & F.col("data").isNotNull()
     )
-    return trimmed.dropDuplicates(["id"]).select(
+    if one_per_id:
+        trimmed = trimmed.dropDuplicates(["id"])
+    return trimmed.select(
         "id",
         iso_date("data").alias("data"),
         iso_timestamp("data_hora_registro").alias("data_hora_registro"),
