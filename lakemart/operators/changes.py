@@ -43,14 +43,22 @@ def changed_rows(
 ) -> DataFrame:
     """The rows of a new snapshot to append to a stored version log.
 
-    Each key's latest stored version is placed in front of the snapshot's rows and the
-    version rule is applied to that short sequence; only versions coming from the snapshot
-    are returned. Keys absent from the snapshot are left alone.
+    Each key's latest stored version is placed in front of the snapshot's newer rows and
+    the version rule is applied to that short sequence; only versions coming from the
+    snapshot are returned. Snapshot rows not newer than the key's stored version were
+    already accounted for (a repeated load), and keys absent from the snapshot are left
+    alone, so applying the same snapshot twice appends nothing.
     """
     if history is None:
         return version_log(snapshot, key, order, content, hash_col)
     latest = latest_per_key(history, [key], order).select(*snapshot.columns).withColumn("_stored", F.lit(True))
-    fresh = snapshot.withColumn("_stored", F.lit(False))
+    stored_at = latest.select(F.col(key), F.col(order).alias("_stored_at"))
+    fresh = (
+        snapshot.join(stored_at, key, "left")
+        .filter(F.col("_stored_at").isNull() | (F.col(order) > F.col("_stored_at")))
+        .drop("_stored_at")
+        .withColumn("_stored", F.lit(False))
+    )
     both = version_log(latest.unionByName(fresh), key, order, content, hash_col, tiebreak=[F.desc("_stored")])
     return both.filter(~F.col("_stored")).drop("_stored").select(*snapshot.columns, hash_col)
 

@@ -73,3 +73,11 @@ def stats_by_generation(spark: SparkSession, root: str) -> DataFrame:
 
 def common_abilities(spark: SparkSession, root: str) -> DataFrame:
     return q.common_abilities(mart(spark, root))
+
+
+def catalogue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole catalogue job into a fresh warehouse folder; one row per written dataset."""
+    from lakemart.plans.catalogue import job
+    from lakemart.session import run_folder
+
+    return job.run(spark, root, run_folder(spark, "catalogue_job"))

@@ -72,3 +72,11 @@ def municipality_density(spark: SparkSession, root: str) -> DataFrame:
 
 def place_lookup(spark: SparkSession, root: str, termo: str = DEFAULT_SEARCH) -> DataFrame:
     return q.place_lookup(mart(spark, root), termo)
+
+
+def geography_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole geography job into a fresh warehouse folder; one row per written dataset."""
+    from lakemart.plans.geography import job
+    from lakemart.session import run_folder
+
+    return job.run(spark, root, run_folder(spark, "geography_job"))

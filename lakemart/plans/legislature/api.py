@@ -136,3 +136,11 @@ def votes_incremental_load(spark: SparkSession, root: str, as_of: dt.date = q.DE
 def expense_month_work_list(spark: SparkSession, root: str, as_of: dt.date = q.DEFAULT_AS_OF) -> DataFrame:
     """Deputy x month requests from three months before ``as_of`` through its month."""
     return month_work_list(Tables(spark, root).deputies, "id", as_of)
+
+
+def legislature_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole legislature job into a fresh warehouse folder; one row per written dataset."""
+    from lakemart.plans.legislature import job
+    from lakemart.session import run_folder
+
+    return job.run(spark, root, run_folder(spark, "legislature_job"))

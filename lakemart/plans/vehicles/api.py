@@ -93,3 +93,11 @@ def brand_range_backfill(spark: SparkSession, root: str) -> DataFrame:
     target = f"{folder}/raw_modelos"
     loads.run_brand_backfill(spark, Tables(spark, root).vehicle_prices, target, f"{folder}/controle")
     return spark.read.parquet(target).select("id_marca", "id_modelo", F.col("run").cast("bigint"))
+
+
+def vehicles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole vehicles job into a fresh warehouse folder; one row per written dataset."""
+    from lakemart.plans.vehicles import job
+    from lakemart.session import run_folder
+
+    return job.run(spark, root, run_folder(spark, "vehicles_job"))

@@ -85,3 +85,11 @@ def seasonal_climate(spark: SparkSession, root: str) -> DataFrame:
 
 def fetch_null_columns(spark: SparkSession, root: str) -> DataFrame:
     return q.fetch_null_columns(mart(spark, root).air)
+
+
+def weather_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole weather job into a fresh warehouse folder; one row per written dataset."""
+    from lakemart.plans.weather import job
+    from lakemart.session import run_folder
+
+    return job.run(spark, root, run_folder(spark, "weather_job"))

@@ -26,12 +26,16 @@ def _jvm_fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when the table folder holds a committed Parquet table."""
+    """True when the table folder holds committed data: a committed job leaves visible
+    files or partition folders, while an uncommitted one leaves only ``_temporary``."""
     fs, hpath = _jvm_fs(spark, path)
     if not fs.exists(hpath):
         return False
-    success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    return bool(fs.exists(success))
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not name.startswith("_") and not name.startswith("."):
+            return True
+    return False
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
@@ -99,6 +103,29 @@ def upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str
     rewrite(spark, kept.unionByName(source, allowMissingColumns=True), path)
 
 
+def upsert_partitioned(
+    spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str], part_col: str, part_value: Column
+) -> None:
+    """Keyed merge that rewrites only the partitions the source touches.
+
+    The partition value is derived from the key (``part_value``), so a key never moves
+    between partitions and untouched partitions are neither read nor written. The merged
+    partitions are staged first, then swapped in with a dynamic partition overwrite.
+    """
+    keys = list(keys)
+    src = source.withColumn(part_col, part_value)
+    if not exists(spark, path):
+        overwrite(src, path, [part_col])
+        return
+    touched = src.select(part_col).distinct()
+    current = read(spark, path).join(touched, part_col, "left_semi")
+    merged = current.join(src.select(*keys), keys, "left_anti").unionByName(src, allowMissingColumns=True)
+    staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("overwrite").parquet(staging)
+    overwrite_partitions(spark.read.parquet(staging), path, [part_col])
+    _remove_own(spark, staging)
+
+
 def insert_new(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append only rows whose key is not stored yet; existing rows never change.
 
