@@ -81,3 +81,15 @@ def catalogue_job(spark: SparkSession, root: str) -> DataFrame:
     from lakemart.session import run_folder
 
     return job.run(spark, root, run_folder(spark, "catalogue_job"))
+
+
+def raw_response_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Land every page response untouched, partitioned by collection day, and read it back."""
+    from lakemart.operators.quality import conform
+    from lakemart.plans.catalogue.mart import PAGE_SCHEMA
+    from lakemart.session import run_folder
+    from lakemart.sources.landed import land_responses, read_responses
+
+    folder = f"{run_folder(spark, 'raw_response_landing')}/landed"
+    land_responses(conform(Tables(spark, root).api_pages, PAGE_SCHEMA), folder)
+    return read_responses(spark, folder, PAGE_SCHEMA)

@@ -170,11 +170,3 @@ def materialize(df: DataFrame, path: str, cluster_by: Sequence[str], files: int
     so readers skip row groups by the clustering keys."""
     n = files or max(1, df.sparkSession.sparkContext.defaultParallelism)
     df.repartitionByRange(n, *cluster_by).sortWithinPartitions(*cluster_by).write.mode("overwrite").parquet(path)
-
-
-def land_raw(df: DataFrame, path: str, day_col: str, at_col: str) -> None:
-    """Land responses untouched, partitioned by the collection day of ``at_col``.
-
-    Landed files are only ever added: a day folder that already exists is not rewritten.
-    """
-    df.withColumn(day_col, F.to_date(F.col(at_col))).write.mode("append").partitionBy(day_col).json(path)
