@@ -63,6 +63,23 @@ def write_state(
     )
 
 
+def write_states(spark: SparkSession, path: str, rows: list[dict]) -> None:
+    """Replace several processes' rows in one write (each process is its own partition)."""
+    if not rows:
+        return
+    frame = spark.createDataFrame(
+        [(r["process"], r.get("mark_id"), r.get("mark_time"), r.get("status", SUCCESS), r.get("row_count")) for r in rows],
+        "process STRING, mark_id BIGINT, mark_time TIMESTAMP_NTZ, status STRING, row_count BIGINT",
+    ).withColumn("run_at", F.current_timestamp())
+    (
+        frame.repartition(1)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("process")
+        .parquet(path)
+    )
+
+
 def read_all(spark: SparkSession, path: str):
     """The whole control table in its declared column order."""
     return tables.read(spark, path).select("process", "mark_id", "mark_time", "status", "row_count", "run_at")
