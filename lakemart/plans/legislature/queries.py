@@ -218,20 +218,22 @@ def monthly_spend(mart: LegislatureMart, as_of: dt.date = DEFAULT_AS_OF, days: i
 def spend_by_party_state(mart: LegislatureMart, ano: int = 2024) -> DataFrame:
     """Star query: deputies, total and mean net spend per party and state for one year.
 
-    Facts are reduced per (deputy key, date key) before any join. The calendar side is the
-    filtered one-year calendar, at most 366 rows, so it is broadcast.
+    Facts are reduced per deputy key before any join. The calendar join of the star is
+    total by construction (the calendar holds every non-null cleaned expense date, and a
+    fact needs one), so keeping the year's dates is the fact-side range filter on
+    ``sk_data`` and the calendar is not rebuilt. The deputy and party joins do change the
+    result (unmatched deputies drop out; a party code held by two parties counts twice)
+    and are kept as joins.
     """
     lo, hi = ano * 10000 + 101, ano * 10000 + 1231
     facts = (
         mart.fact_despesas.filter(F.col("sk_data").between(lo, hi))
-        .groupBy("sk_deputado", "sk_data")
+        .groupBy("sk_deputado")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("valor_liquido").alias("v"))
     )
-    days = mart.dim_tempo.filter(F.col("ano") == ano).select("sk_data")
-    dated = facts.join(F.broadcast(days), "sk_data")
     dep = mart.dim_deputado.select("sk_deputado", "sigla_partido", F.col("sigla_uf").alias("uf"))
     party = mart.dim_partido.select(F.col("sigla").alias("partido"))
-    joined = dated.join(dep, "sk_deputado").join(party, F.col("sigla_partido") == F.col("partido"))
+    joined = facts.join(dep, "sk_deputado").join(party, F.col("sigla_partido") == F.col("partido"))
     grouped = joined.groupBy("partido", "uf").agg(
         F.count_distinct("sk_deputado").alias("qtd_deputados"),
         F.sum("v").alias("total_despesas"),

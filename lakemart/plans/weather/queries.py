@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.functions import month_label, region_of
+from lakemart.functions import month_label, region_of, southern_season
 from lakemart.plans.weather.mart import WeatherMart
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
@@ -168,22 +168,22 @@ def extreme_days(
 
 
 def seasonal_climate(mart: WeatherMart, ano: int = 2024) -> DataFrame:
-    """Star query: one year's temperature and rain per place and season.
+    """Star query: one year's temperature and rain per place and southern season.
 
-    The one-year calendar is at most 366 rows and is broadcast; facts are reduced per
-    (place key, season) before they meet the place dimension.
+    Both star joins are total by construction: the place dimension and the calendar are
+    built from the same cleaned observations as the fact, so every fact row finds its
+    place and its date. The season is the calendar's rule applied to the fact's date,
+    and the place name comes with the fact's own row, so neither dimension is rebuilt.
+    Rows are reduced per (place, season) in one partially aggregated pass.
     """
-    days = mart.dim_tempo_clima.filter(F.col("ano") == ano).select("sk_data", "estacao")
-    facts = mart.fact_clima_historico.filter(F.col("sk_data").between(ano * 10000 + 101, ano * 10000 + 1231))
-    seasonal = facts.join(F.broadcast(days), "sk_data").groupBy("sk_localidade", "estacao").agg(
-        F.avg("temperatura_media").alias("temp_media"),
-        F.max("temperatura_media").alias("temp_maxima"),
-        F.min("temperatura_media").alias("temp_minima"),
-        F.sum("precipitacao_total").alias("precipitacao_total"),
-    )
-    places = mart.dim_localidade.select("sk_localidade", "capital", "uf")
-    return seasonal.join(places, "sk_localidade").select(
-        "capital", "uf", "estacao", "temp_media", "temp_maxima", "temp_minima", "precipitacao_total"
+    facts = mart.cleaned_historical_weather.filter(
+        (F.col("time") >= F.lit(dt.date(ano, 1, 1))) & (F.col("time") < F.lit(dt.date(ano + 1, 1, 1)))
+    )
+    return facts.groupBy("capital", "uf", southern_season("time").alias("estacao")).agg(
+        F.avg("temperature_2m_mean").alias("temp_media"),
+        F.max("temperature_2m_mean").alias("temp_maxima"),
+        F.min("temperature_2m_mean").alias("temp_minima"),
+        F.sum("precipitation_sum").alias("precipitacao_total"),
     )
 
 

@@ -20,9 +20,10 @@ def query_function(name):
 SQL = oracle.all_sql()
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_duckdb(spark, data_dir, name):
-    root = f"{data_dir}/sf0.01"
+def test_matches_duckdb(spark, data_dir, name, dataset):
+    root = f"{data_dir}/{dataset}"
     df = query_function(name)(spark, root)
     rows = df.collect()
     cols, duck = duckdb_rows(root, SQL[name])
