@@ -79,3 +79,14 @@ def bill_parts(c) -> tuple[Column, Column, Column]:
         F.get(tokens, 1),
         F.get(tokens, 2),
     )
+
+
+def map_field(c, key: str, cast: str | None = None) -> Column:
+    """Value of ``key`` in a map column (null when absent), optionally cast leniently."""
+    value = F.try_element_at(as_col(c), F.lit(key))
+    return value.try_cast(cast) if cast else value
+
+
+def first_element(c, element_schema: str, field: str) -> Column:
+    """A field of the first element of a JSON array text (null for empty or bad JSON)."""
+    return F.get(F.from_json(as_col(c), f"ARRAY<STRUCT<{element_schema}>>"), 0)[field]

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions.dates import iso_date
 from lakemart.sinks.control import FAILED, RATE_LIMITED
 
 
@@ -79,3 +80,18 @@ def range_of_run(start: int, width: int, run: int) -> tuple[int, int]:
     """Inclusive key range loaded by backfill run ``run`` (1-based)."""
     lo = start + (run - 1) * width
     return lo, lo + width - 1
+
+
+def reload_window(series: DataFrame, time_col: str, as_of: dt.date, back: int, ahead: int = 0) -> DataFrame:
+    """The rows of a re-fetched trailing window: ``as_of - back`` through ``as_of + ahead``
+    days, both ends included. Upserting this window every run absorbs late corrections."""
+    day = iso_date(time_col, prefix=True)
+    lo, hi = as_of - dt.timedelta(days=back), as_of + dt.timedelta(days=ahead)
+    return series.filter((day >= F.lit(lo)) & (day <= F.lit(hi)))
+
+
+def load_summary(history: DataFrame, batch: DataFrame, key: str) -> dict:
+    """Rows inserted by a batch, versions stored and distinct keys, in one aggregate each."""
+    inserted = batch.count()
+    stored = history.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("k")).first()
+    return {"inserted": inserted, "versions": stored["n"], "keys": stored["k"]}

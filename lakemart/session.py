@@ -28,6 +28,25 @@ class Tables:
         return read_table(self.spark, self.root, name)
 
 
+def table_path(warehouse: str, layer: str, domain: str, table: str, env: str = "prod") -> str:
+    """Folder of a table named by layer, environment and domain:
+    ``<warehouse>/<layer>_<env>/<domain>/<table>``."""
+    return f"{warehouse.rstrip('/')}/{layer}_{env}/{domain}/{table}"
+
+
+def scan(spark: SparkSession, warehouse: str, layer: str, domain: str, table: str, env: str = "prod") -> DataFrame:
+    """Read a table by its environment-qualified name (files merged across added columns)."""
+    return spark.read.option("mergeSchema", "true").parquet(table_path(warehouse, layer, domain, table, env))
+
+
+def seed_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small literal lookup table (such as a list of places) with a declared schema.
+
+    Seeds are tiny by construction, so joins against them may broadcast them.
+    """
+    return spark.createDataFrame(rows, schema)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

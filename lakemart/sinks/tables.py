@@ -79,6 +79,17 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def append_evolving(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Append rows that may carry new columns; older files read those columns as null.
+
+    Parquet folders have no table schema to alter, so new columns live in the new files
+    and :func:`read` merges file schemas. An empty batch writes nothing.
+    """
+    if df.isEmpty():
+        return
+    df.write.mode("append").parquet(path)
+
+
 def rewrite(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a table with a result computed from that same table, through a staged copy."""
     staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"

@@ -133,3 +133,19 @@ def numbered_pages(first_pages: DataFrame, url_col: str, last_page: F.Column) ->
     return pages.withColumn(
         url_col, F.regexp_replace(F.col(url_col), r"pagina=[0-9]+", F.concat(F.lit("pagina="), F.col("_p").cast("string")))
     ).drop("_p")
+
+
+def fetch_details(
+    items: DataFrame, url_col: str, transport: Transport, schema: str, keep: Sequence[str] = (), **options
+) -> tuple[DataFrame, DataFrame]:
+    """Fetch the detail document of every listed item and decode it with ``schema``.
+
+    Returns (decoded documents, dead letters); a failed fetch never stops the others, and
+    a field missing from a document reads null.
+    """
+    responses = fetch_per_row(items, url_col, transport, keep=keep, **options)
+    ok, dead = split_failures(responses)
+    decoded = ok.select(*keep, url_col, "collected_at", F.from_json("body", schema).alias("doc")).select(
+        *keep, url_col, "collected_at", "doc.*"
+    )
+    return decoded, dead
