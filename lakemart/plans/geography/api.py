@@ -80,3 +80,7 @@ def geography_job(spark: SparkSession, root: str) -> DataFrame:
     from lakemart.session import run_folder
 
     return job.run(spark, root, run_folder(spark, "geography_job"))
+
+
+def town_changes(spark: SparkSession, root: str) -> DataFrame:
+    return q.town_changes(mart(spark, root))

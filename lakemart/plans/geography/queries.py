@@ -121,3 +121,27 @@ def place_lookup(mart: GeographyMart, termo: str) -> DataFrame:
         F.col("regiao_imediata_nome").alias("regiao_imediata"),
         F.col("regiao_intermediaria_nome").alias("regiao_intermediaria"),
     )
+
+
+def town_changes(mart: GeographyMart) -> DataFrame:
+    """Towns with more than one stored version: how many versions, whether the name or the
+    micro-region changed, and whether content came back to an earlier state (a revert)."""
+    log = mart.town_version_log.select(
+        "id",
+        F.trim("nome").alias("nome"),
+        F.from_json("microrregiao", "id BIGINT")["id"].alias("micro_id"),
+        "hash_registro",
+    )
+    grouped = log.groupBy("id").agg(
+        F.count(F.lit(1)).alias("qtd_versoes"),
+        F.count_distinct("nome").alias("_names"),
+        F.count_distinct("micro_id").alias("_micros"),
+        F.count_distinct("hash_registro").alias("_contents"),
+    )
+    return grouped.filter(F.col("qtd_versoes") > 1).select(
+        "id",
+        F.col("qtd_versoes").cast("bigint"),
+        (F.col("_names") > 1).alias("renomeado"),
+        (F.col("_micros") > 1).alias("mudou_microrregiao"),
+        (F.col("_contents") < F.col("qtd_versoes")).alias("reverteu"),
+    )

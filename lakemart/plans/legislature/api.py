@@ -144,3 +144,11 @@ def legislature_job(spark: SparkSession, root: str) -> DataFrame:
     from lakemart.session import run_folder
 
     return job.run(spark, root, run_folder(spark, "legislature_job"))
+
+
+def supplier_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return q.supplier_concentration(mart(spark, root))
+
+
+def votes_by_bill_type(spark: SparkSession, root: str) -> DataFrame:
+    return q.votes_by_bill_type(mart(spark, root))

@@ -272,3 +272,55 @@ def monthly_distinct_suppliers_approx(mart: LegislatureMart, rsd: float = 0.01)
         F.col("deputados").cast("bigint"),
         F.col("documentos").cast("bigint"),
     )
+
+
+def supplier_concentration(mart: LegislatureMart, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """How concentrated each expense category's spending is among suppliers in the year.
+
+    Per category: suppliers (distinct tax ids, a missing id counted as one), total net
+    spend, the largest single supplier's share, and the Herfindahl index (sum of squared
+    supplier shares, 0 to 1). Spend is first reduced per (category, supplier), so a supplier
+    holding a large share of the rows is collapsed map-side.
+    """
+    rows = mart.cleaned_despesas.filter(in_year("data_documento", as_of) & F.col("tipo_despesa").isNotNull())
+    per_supplier = rows.groupBy("tipo_despesa", F.coalesce("cnpj_cpf_fornecedor", F.lit("")).alias("fornecedor")).agg(
+        F.sum("valor_liquido").alias("v")
+    )
+    total = F.sum("v").over(Window.partitionBy("tipo_despesa"))
+    shares = per_supplier.withColumn("_share", F.try_divide(F.col("v").cast("double"), total.cast("double")))
+    grouped = shares.groupBy("tipo_despesa").agg(
+        F.count(F.lit(1)).alias("qtd_fornecedores"),
+        F.sum("v").alias("total_gasto"),
+        F.max("_share").alias("_top"),
+        F.sum(F.col("_share") * F.col("_share")).alias("_hhi"),
+    )
+    return grouped.select(
+        "tipo_despesa",
+        F.col("qtd_fornecedores").cast("bigint"),
+        F.col("total_gasto").cast("decimal(25,2)"),
+        F.round(F.col("_top") * 100, 2).alias("maior_participacao_pct"),
+        F.round("_hhi", 4).alias("indice_herfindahl"),
+    )
+
+
+def votes_by_bill_type(mart: LegislatureMart) -> DataFrame:
+    """Vote outcomes per bill type and bill year: votes, approved, rejected, without an
+    outcome, and the approved share of votes with an outcome."""
+    votes = mart.cleaned_votacoes
+    grouped = votes.groupBy(
+        F.trim("proposicao_cod_tipo").alias("tipo_proposicao"), F.trim("proposicao_ano").alias("ano_proposicao")
+    ).agg(
+        F.count(F.lit(1)).alias("qtd_votacoes"),
+        F.count_if(F.col("aprovacao") == 1).alias("aprovadas"),
+        F.count_if(F.col("aprovacao") == 0).alias("rejeitadas"),
+        F.count_if(F.col("aprovacao").isNull()).alias("sem_resultado"),
+    )
+    decided = F.col("aprovadas") + F.col("rejeitadas")
+    return grouped.select(
+        "tipo_proposicao",
+        "ano_proposicao",
+        *[F.col(c).cast("bigint") for c in ["qtd_votacoes", "aprovadas", "rejeitadas", "sem_resultado"]],
+        F.round(F.try_divide(F.col("aprovadas").cast("decimal(20,0)") * 100, decided.cast("decimal(20,0)")), 2)
+        .cast("decimal(38,2)")
+        .alias("taxa_aprovacao_pct"),
+    )
