@@ -50,18 +50,16 @@ def seed_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs cut lineage and stage rewrites there, because a machine-local temporary
-    folder is not visible to every executor. Only when the setting is absent (a
-    local session in tests) does this fall back to a folder under the session's
-    warehouse directory, and it records that choice on the session.
+    Jobs cut lineage and stage rewrites there, because a machine-local temporary folder is
+    not visible to every executor. Only when the session has no checkpoint folder at all (a
+    local session in tests) is one set, under the session's warehouse directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(root or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    if not root:
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
