@@ -18,16 +18,19 @@ def version_log(
     content: Sequence[str],
     hash_col: str = "hash_registro",
     tiebreak: Sequence = (),
+    copy_key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Rows that start a new version of their key: the key's first row, or a row whose
     content differs from the key's previous row (by ``order``). A, A, B, A gives three
-    versions. Exact repeated rows count once.
+    versions. Exact repeated rows count once; when rows that agree on ``copy_key`` are
+    known to be copies, deduplicating on that key avoids comparing every column.
 
     The window is partitioned by key; a key has one row per load, so a partition is
     bounded by the number of loads rather than by the data volume.
     """
     content = list(content)
-    hashed = rows.distinct().withColumn(hash_col, row_fingerprint(*content))
+    unique = rows.dropDuplicates(list(copy_key)) if copy_key else rows.distinct()
+    hashed = unique.withColumn(hash_col, row_fingerprint(*content))
     prev = F.lag(hash_col).over(Window.partitionBy(key).orderBy(order, *tiebreak))
     marked = hashed.withColumn("_prev", prev)
     return marked.filter(F.col("_prev").isNull() | (F.col("_prev") != F.col(hash_col))).drop("_prev")

@@ -26,7 +26,7 @@ MEMBERS = "ARRAY<STRUCT<id: BIGINT, nome: STRING>>"
 
 def town_version_log(towns: DataFrame) -> DataFrame:
     """Versions of each town: stored when new or when its content changed."""
-    log = version_log(towns, "id", "data_ingestao", TOWN_CONTENT)
+    log = version_log(towns, "id", "data_ingestao", TOWN_CONTENT, copy_key=["id", "data_ingestao"])
     return log.select("id", "nome", "microrregiao", "regiao_imediata", "data_ingestao", "hash_registro")
 
 

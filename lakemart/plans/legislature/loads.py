@@ -32,7 +32,8 @@ DEPUTIES, VOTES, EXPENSES = "deputados", "votacoes", "despesas"
 
 
 def load_deputies(spark: SparkSession, deputies: DataFrame, bronze: str, state: str, mark: int | None = None) -> DataFrame:
-    """Append deputy rows above the id mark (exact repeats once), then store the new mark.
+    """Append deputy rows above the id mark (exact repeats once: rows that agree on id and
+    load time are copies), then store the new mark.
 
     Rows are inserted by (id, load time), so repeating the load after a crash stores
     nothing twice; columns new to the stored table are added by the append and read as
@@ -41,7 +42,7 @@ def load_deputies(spark: SparkSession, deputies: DataFrame, bronze: str, state:
     if mark is None:
         stored = control.read_state(spark, state, DEPUTIES)
         mark = stored["mark_id"] if stored and stored["mark_id"] is not None else 0
-    batch = after_id_mark(deputies, "id", mark).distinct()
+    batch = after_id_mark(deputies, "id", mark).dropDuplicates(["id", "data_ingestao"])
     appended = tables.insert_new(spark, bronze, batch, ["id", "data_ingestao"])
     summary = appended.agg(F.max("id").alias("m"), F.count(F.lit(1)).alias("n")).first()
     if summary["n"]:
@@ -94,7 +95,8 @@ def replace_expense_months(spark: SparkSession, expenses: DataFrame, bronze: str
     batch = month_replaced_expenses(expenses)
     months = batch.select("id_deputado", "ano", "mes").distinct()
     if tables.exists(spark, bronze):
-        kept = tables.read(spark, bronze).join(months, ["id_deputado", "ano", "mes"], "left_anti")
+        stored = tables.read(spark, bronze)
+        kept = stored.join(months, ["id_deputado", "ano", "mes"], "left_anti").select(*stored.columns)
         tables.rewrite(spark, kept.unionByName(batch), bronze)
     else:
         tables.overwrite(batch, bronze)

@@ -48,14 +48,21 @@ UNKNOWN_BODY = "DESCONHECIDO"
 # --------------------------------------------------------------------------- bronze
 
 
+# Expense rows equal in these columns are copies of one another.
+EXPENSE_COPY_KEY = ["cod_documento", "data_ingestao"]
+
+
 def month_replaced_expenses(expenses: DataFrame) -> DataFrame:
     """Bronze expenses where each deputy-month holds only its newest load.
 
     A reload of a deputy-month replaces the earlier one entirely: revised amounts win and
-    documents missing from the reload disappear. Exact repeated rows are kept once.
+    documents missing from the reload disappear. Exact repeated rows are kept once; since
+    rows that agree on document code and load time are copies, deduplicating on those two
+    columns is exact, and it lets a query that reads few columns prune the others before
+    the shuffle instead of shuffling all nineteen.
     """
     keyed = expenses.filter(F.col("id_deputado").isNotNull())
-    return latest_slice(keyed, ["id_deputado", "ano", "mes"], "data_ingestao").distinct()
+    return latest_slice(keyed, ["id_deputado", "ano", "mes"], "data_ingestao").dropDuplicates(EXPENSE_COPY_KEY)
 
 
 # --------------------------------------------------------------------------- silver
@@ -136,7 +143,7 @@ def clean_expenses(month_replaced: DataFrame) -> DataFrame:
 
 def expense_quality_report(expenses: DataFrame) -> DataFrame:
     """Rows violating each expense rule, over the distinct input rows, in one pass."""
-    return violation_counts(expenses.distinct(), expense_rules())
+    return violation_counts(expenses.dropDuplicates(EXPENSE_COPY_KEY), expense_rules())
 
 
 def clean_votes(votes: DataFrame, one_per_id: bool = True) -> DataFrame:

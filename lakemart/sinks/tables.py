@@ -110,7 +110,7 @@ def upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str
         overwrite(source, path)
         return
     target = read(spark, path)
-    kept = target.join(source.select(*keys), keys, "left_anti")
+    kept = target.join(source.select(*keys), keys, "left_anti").select(*target.columns)
     rewrite(spark, kept.unionByName(source, allowMissingColumns=True), path)
 
 
@@ -129,8 +129,10 @@ def upsert_partitioned(
         overwrite(src, path, [part_col])
         return
     touched = src.select(part_col).distinct()
-    current = read(spark, path).join(touched, part_col, "left_semi")
-    merged = current.join(src.select(*keys), keys, "left_anti").unionByName(src, allowMissingColumns=True)
+    stored = read(spark, path)
+    current = stored.join(touched, part_col, "left_semi")
+    kept = current.join(src.select(*keys), keys, "left_anti").select(*stored.columns)
+    merged = kept.unionByName(src, allowMissingColumns=True).select(*src.columns)
     staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").parquet(staging)
     overwrite_partitions(spark.read.parquet(staging), path, [part_col])
@@ -147,7 +149,7 @@ def insert_new(spark: SparkSession, path: str, source: DataFrame, keys: Sequence
     if not exists(spark, path):
         source.write.mode("append").parquet(path)
         return spark.read.parquet(path)
-    fresh = source.join(read(spark, path).select(*keys), keys, "left_anti")
+    fresh = source.join(read(spark, path).select(*keys), keys, "left_anti").select(*source.columns)
     staging = f"{path.rstrip('/')}_batches/{uuid.uuid4().hex[:12]}"
     fresh.write.mode("overwrite").parquet(staging)
     batch = spark.read.parquet(staging)

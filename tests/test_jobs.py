@@ -13,3 +13,25 @@ def test_geography_job_rerun_changes_nothing(spark, data_dir, scratch_dir):
     assert first == second and log_before == log_after
     counts = dict(first)
     assert counts["town_current"] == counts["cleaned_municipios"]
+
+
+def test_weather_job_restarted_after_a_stop_matches_a_clean_run(spark, data_dir, scratch_dir):
+    from lakemart.operators.quality import conform
+    from lakemart.plans.weather import job as weather_job
+    from lakemart.plans.weather import mart as m
+    from lakemart.session import Tables
+
+    root = f"{data_dir}/sf0.001"
+    clean = sorted(tuple(r) for r in weather_job.run(spark, root, f"{scratch_dir}/clean").collect())
+    stopped = f"{scratch_dir}/stopped"
+    raw = Tables(spark, root)
+    # A run that stopped after its first load, then a full run over the same folder.
+    weather_job.load_series(
+        spark, conform(raw.weather_daily, m.OBSERVATION_SCHEMA), f"{stopped}/historical_weather_upsert",
+        f"{stopped}/controle", "historical_weather",
+    )
+    resumed = sorted(tuple(r) for r in weather_job.run(spark, root, stopped).collect())
+    assert resumed == clean
+    a = read_dataset(spark, f"{scratch_dir}/clean", "historical_weather_upsert")
+    b = read_dataset(spark, stopped, "historical_weather_upsert")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -72,3 +72,16 @@ def test_crawl_follows_chains_and_skips_cycles(spark):
     assert ids == [1, 2, 3, 4, 10, 11]
     dead = dead_letters(pages).collect()
     assert [(r.url, r.falhas, r.ultimo_status, r.recuperada) for r in dead] == [("q2", 1, 429, True)]
+
+
+def test_keyed_refresh_never_stores_a_key_twice(spark, scratch_dir):
+    from lakemart.streaming.refresh import keyed_refresh
+
+    src, target, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    schema = "k string, v string"
+    spark.createDataFrame([("a", "1"), ("a", "1"), ("b", "2")], schema).write.mode("append").parquet(src)
+    keyed_refresh(spark, src, schema, lambda df: df, target, ckpt, ["k"])
+    spark.createDataFrame([("b", "2"), ("c", "3")], schema).write.mode("append").parquet(src)
+    keyed_refresh(spark, src, schema, lambda df: df, target, ckpt, ["k"])
+    keyed_refresh(spark, src, schema, lambda df: df, target, ckpt, ["k"])
+    assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == [("a", "1"), ("b", "2"), ("c", "3")]
