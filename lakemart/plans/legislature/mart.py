@@ -50,19 +50,23 @@ UNKNOWN_BODY = "DESCONHECIDO"
 
 # Expense rows equal in these columns are copies of one another.
 EXPENSE_COPY_KEY = ["cod_documento", "data_ingestao"]
+MONTH_KEY = ["id_deputado", "ano", "mes"]
+# Columns every cleaned-expense projection keeps: the deputy-month, the load time, the copy
+# key and the amount the cleaning rule tests.
+EXPENSE_CORE = [*MONTH_KEY, "data_ingestao", "cod_documento", "valor_documento"]
 
 
 def month_replaced_expenses(expenses: DataFrame) -> DataFrame:
     """Bronze expenses where each deputy-month holds only its newest load.
 
     A reload of a deputy-month replaces the earlier one entirely: revised amounts win and
-    documents missing from the reload disappear. Exact repeated rows are kept once; since
-    rows that agree on document code and load time are copies, deduplicating on those two
-    columns is exact, and it lets a query that reads few columns prune the others before
-    the shuffle instead of shuffling all nineteen.
+    documents missing from the reload disappear. Exact repeated rows are kept once (a
+    hash-based distinct). Rows that agree on document code and load time are copies, so the
+    distinct stays exact on any projection that keeps those two columns; queries use that
+    to read and shuffle only the columns they need (see ``cleaned_expenses_with``).
     """
     keyed = expenses.filter(F.col("id_deputado").isNotNull())
-    return latest_slice(keyed, ["id_deputado", "ano", "mes"], "data_ingestao").dropDuplicates(EXPENSE_COPY_KEY)
+    return latest_slice(keyed, MONTH_KEY, "data_ingestao").distinct()
 
 
 # --------------------------------------------------------------------------- silver
@@ -111,39 +115,47 @@ def expense_rules() -> dict[str, Column]:
 
 
 def clean_expenses(month_replaced: DataFrame) -> DataFrame:
-    """Typed expense documents: dates, DECIMAL(15,2) amounts (half-up), trimmed text."""
+    """Typed expense documents: dates, DECIMAL(15,2) amounts (half-up), trimmed text.
+
+    Works on a projection of the bronze columns too: each output column is produced when
+    its source column is present.
+    """
     kept = month_replaced.filter(
         F.col("id_deputado").isNotNull()
         & F.col("ano").isNotNull()
         & F.col("mes").isNotNull()
         & (F.col("valor_documento") > 0)
     )
-    return kept.select(
-        "id_deputado",
-        "ano",
-        "mes",
-        clean_text("tipo_despesa").alias("tipo_despesa"),
-        "cod_documento",
-        clean_text("tipo_documento").alias("tipo_documento"),
-        "cod_tipo_documento",
-        iso_date("data_documento", prefix=True).alias("data_documento"),
-        clean_text("num_documento").alias("num_documento"),
-        F.col("valor_documento").cast(MONEY).alias("valor_documento"),
-        "url_documento",
-        clean_text("nome_fornecedor").alias("nome_fornecedor"),
-        clean_text("cnpj_cpf_fornecedor").alias("cnpj_cpf_fornecedor"),
-        F.col("valor_liquido").cast(MONEY).alias("valor_liquido"),
-        F.col("valor_glosa").cast(MONEY).alias("valor_glosa"),
-        "num_ressarcimento",
-        "cod_lote",
-        "parcela",
-        F.current_timestamp().alias("data_processamento"),
-    )
+    rules = {
+        "tipo_despesa": clean_text("tipo_despesa"),
+        "tipo_documento": clean_text("tipo_documento"),
+        "data_documento": iso_date("data_documento", prefix=True),
+        "num_documento": clean_text("num_documento"),
+        "valor_documento": F.col("valor_documento").cast(MONEY),
+        "nome_fornecedor": clean_text("nome_fornecedor"),
+        "cnpj_cpf_fornecedor": clean_text("cnpj_cpf_fornecedor"),
+        "valor_liquido": F.col("valor_liquido").cast(MONEY),
+        "valor_glosa": F.col("valor_glosa").cast(MONEY),
+    }
+    present = set(month_replaced.columns)
+    out = [rules.get(c, F.col(c)).alias(c) for c in CLEANED_EXPENSE_COLUMNS if c in present]
+    return kept.select(*out, F.current_timestamp().alias("data_processamento"))
+
+
+CLEANED_EXPENSE_COLUMNS = [
+    "id_deputado", "ano", "mes", "tipo_despesa", "cod_documento", "tipo_documento", "cod_tipo_documento",
+    "data_documento", "num_documento", "valor_documento", "url_documento", "nome_fornecedor", "cnpj_cpf_fornecedor",
+    "valor_liquido", "valor_glosa", "num_ressarcimento", "cod_lote", "parcela",
+]
 
 
 def expense_quality_report(expenses: DataFrame) -> DataFrame:
-    """Rows violating each expense rule, over the distinct input rows, in one pass."""
-    return violation_counts(expenses.dropDuplicates(EXPENSE_COPY_KEY), expense_rules())
+    """Rows violating each expense rule, over the distinct input rows, in one pass.
+
+    Copies agree on the copy key, so the distinct runs over the rule columns plus that key.
+    """
+    cols = list(dict.fromkeys([*EXPENSE_COPY_KEY, *MONTH_KEY, "valor_documento", "data_documento"]))
+    return violation_counts(expenses.select(*cols).distinct(), expense_rules())
 
 
 def clean_votes(votes: DataFrame, one_per_id: bool = True) -> DataFrame:
@@ -243,25 +255,30 @@ def dim_tempo(cleaned_expenses: DataFrame, cleaned_votes: DataFrame) -> DataFram
 
 
 def fact_despesas(cleaned_expenses: DataFrame) -> DataFrame:
-    """One row per cleaned document; keys are hashed from the row itself (no lookups)."""
+    """One row per cleaned document; keys are hashed from the row itself (no lookups).
+
+    On a projection of the cleaned columns, a key or measure is produced when its source
+    columns are present.
+    """
     rows = cleaned_expenses.filter(
         F.col("cod_documento").isNotNull() & F.col("id_deputado").isNotNull() & F.col("data_documento").isNotNull()
     )
-    return rows.select(
-        deputy_key("id_deputado").alias("sk_deputado"),
-        date_key("data_documento").alias("sk_data"),
-        expense_type_key().alias("sk_tipo_despesa"),
-        supplier_key().alias("sk_fornecedor"),
-        "cod_documento",
-        "num_documento",
-        "valor_documento",
-        "valor_liquido",
-        "valor_glosa",
-        "num_ressarcimento",
-        "url_documento",
-        "cod_lote",
-        "parcela",
-    )
+    present = set(cleaned_expenses.columns)
+    keys = [
+        (deputy_key("id_deputado").alias("sk_deputado"), {"id_deputado"}),
+        (date_key("data_documento").alias("sk_data"), {"data_documento"}),
+        (expense_type_key().alias("sk_tipo_despesa"), {"tipo_despesa", "cod_tipo_documento"}),
+        (supplier_key().alias("sk_fornecedor"), {"cnpj_cpf_fornecedor"}),
+    ]
+    out = [col for col, needs in keys if needs <= present]
+    out += [c for c in FACT_EXPENSE_COLUMNS if c in present]
+    return rows.select(*out)
+
+
+FACT_EXPENSE_COLUMNS = [
+    "cod_documento", "num_documento", "valor_documento", "valor_liquido", "valor_glosa", "num_ressarcimento",
+    "url_documento", "cod_lote", "parcela",
+]
 
 
 def fact_votacoes(cleaned_votes: DataFrame) -> DataFrame:
@@ -305,6 +322,25 @@ class LegislatureMart:
     def cleaned_despesas(self) -> DataFrame:
         return clean_expenses(self.expenses_month_replace)
 
+    def cleaned_expenses_with(self, *cols: str) -> DataFrame:
+        """Cleaned expenses carrying only ``cols`` (and what cleaning needs).
+
+        The bronze rows are projected before the month replacement, so the scan reads and
+        the deduplicating shuffle moves only these columns; the result equals the same
+        columns of ``cleaned_despesas``.
+        """
+        needed = list(dict.fromkeys([*EXPENSE_CORE, *cols]))
+        return clean_expenses(month_replaced_expenses(self.expenses.select(*needed)))
+
+    def facts_with(self, *cols: str) -> DataFrame:
+        """``fact_despesas`` built from only the cleaned columns it needs for ``cols``."""
+        sources = {
+            "sk_deputado": ["id_deputado"], "sk_data": ["data_documento"],
+            "sk_tipo_despesa": ["tipo_despesa", "cod_tipo_documento"], "sk_fornecedor": ["cnpj_cpf_fornecedor"],
+        }
+        needed = ["data_documento"] + [s for c in cols for s in sources.get(c, [c])]
+        return fact_despesas(self.cleaned_expenses_with(*needed))
+
     @property
     def cleaned_votacoes(self) -> DataFrame:
         return clean_votes(self.votes)
@@ -319,11 +355,11 @@ class LegislatureMart:
 
     @property
     def dim_tipo_despesa(self) -> DataFrame:
-        return dim_tipo_despesa(self.cleaned_despesas)
+        return dim_tipo_despesa(self.cleaned_expenses_with("tipo_despesa", "cod_tipo_documento", "tipo_documento"))
 
     @property
     def dim_fornecedor(self) -> DataFrame:
-        return dim_fornecedor(self.cleaned_despesas)
+        return dim_fornecedor(self.cleaned_expenses_with("nome_fornecedor", "cnpj_cpf_fornecedor"))
 
     @property
     def dim_orgao(self) -> DataFrame:
@@ -331,7 +367,7 @@ class LegislatureMart:
 
     @property
     def dim_tempo(self) -> DataFrame:
-        return dim_tempo(self.cleaned_despesas, self.cleaned_votacoes)
+        return dim_tempo(self.cleaned_expenses_with("data_documento"), self.cleaned_votacoes)
 
     @property
     def fact_despesas(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions import month_label, region_of
-from lakemart.plans.legislature.mart import LegislatureMart
+from lakemart.plans.legislature.mart import EXPENSE_CORE, LegislatureMart, month_replaced_expenses
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
 
@@ -34,7 +34,7 @@ def round2(c: Column) -> Column:
 def top_spenders(mart: LegislatureMart, as_of: dt.date = DEFAULT_AS_OF, k: int = 20) -> DataFrame:
     """The ``k`` deputies with the highest net spend in the year of ``as_of``."""
     per_deputy = (
-        mart.cleaned_despesas.filter(in_year("data_documento", as_of))
+        mart.cleaned_expenses_with("data_documento", "valor_liquido").filter(in_year("data_documento", as_of))
         .groupBy("id_deputado")
         .agg(
             F.count(F.lit(1)).alias("qtd_despesas"),
@@ -58,7 +58,7 @@ def top_spenders(mart: LegislatureMart, as_of: dt.date = DEFAULT_AS_OF, k: int =
 def category_share(mart: LegislatureMart, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Net spend per party and category in the year, with the category's share of the party."""
     per_deputy_type = (
-        mart.cleaned_despesas.filter(in_year("data_documento", as_of))
+        mart.cleaned_expenses_with("data_documento", "tipo_despesa", "valor_liquido").filter(in_year("data_documento", as_of))
         .groupBy("id_deputado", "tipo_despesa")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("valor_liquido").alias("v"))
     )
@@ -85,7 +85,7 @@ def top_suppliers(
 ) -> DataFrame:
     """Suppliers paid most since the start of the previous year, with at least ``min_docs`` documents."""
     since = dt.date(as_of.year - 1, 1, 1)
-    rows = mart.cleaned_despesas.filter(
+    rows = mart.cleaned_expenses_with("data_documento", "nome_fornecedor", "valor_liquido").filter(
         (F.col("data_documento") >= F.lit(since))
         & F.col("nome_fornecedor").isNotNull()
         & (F.trim("nome_fornecedor") != "")
@@ -174,7 +174,7 @@ def approval_rate(mart: LegislatureMart, as_of: dt.date = DEFAULT_AS_OF) -> Data
 def spend_by_region(mart: LegislatureMart, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Net spend in the year per deputy state, with its region and per-deputy figures."""
     per_deputy = (
-        mart.cleaned_despesas.filter(in_year("data_documento", as_of))
+        mart.cleaned_expenses_with("data_documento", "valor_liquido").filter(in_year("data_documento", as_of))
         .groupBy("id_deputado")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("valor_liquido").alias("v"))
     )
@@ -198,7 +198,7 @@ def spend_by_region(mart: LegislatureMart, as_of: dt.date = DEFAULT_AS_OF) -> Da
 def monthly_spend(mart: LegislatureMart, as_of: dt.date = DEFAULT_AS_OF, days: int = 730) -> DataFrame:
     """Per month of document date since ``as_of - days``: active deputies, documents, totals, means."""
     since = as_of - dt.timedelta(days=days)
-    rows = mart.cleaned_despesas.filter(F.col("data_documento") >= F.lit(since))
+    rows = mart.cleaned_expenses_with("data_documento", "valor_liquido").filter(F.col("data_documento") >= F.lit(since))
     grouped = rows.groupBy(month_label("data_documento").alias("mes_ano")).agg(
         F.count_distinct("id_deputado").alias("qtd_deputados_ativos"),
         F.count(F.lit(1)).alias("qtd_despesas"),
@@ -227,7 +227,7 @@ def spend_by_party_state(mart: LegislatureMart, ano: int = 2024) -> DataFrame:
     """
     lo, hi = ano * 10000 + 101, ano * 10000 + 1231
     facts = (
-        mart.fact_despesas.filter(F.col("sk_data").between(lo, hi))
+        mart.facts_with("sk_deputado", "sk_data", "valor_liquido").filter(F.col("sk_data").between(lo, hi))
         .groupBy("sk_deputado")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("valor_liquido").alias("v"))
     )
@@ -250,7 +250,7 @@ def spend_by_party_state(mart: LegislatureMart, ano: int = 2024) -> DataFrame:
 
 def expense_type_frequency(mart: LegislatureMart, k: int = 20) -> DataFrame:
     """The ``k`` most frequent expense categories exactly as stored (null is a value)."""
-    counts = mart.expenses_month_replace.groupBy("tipo_despesa").agg(F.count(F.lit(1)).cast("bigint").alias("qtd"))
+    counts = month_replaced_expenses(mart.expenses.select(*EXPENSE_CORE, "tipo_despesa")).groupBy("tipo_despesa").agg(F.count(F.lit(1)).cast("bigint").alias("qtd"))
     return counts.orderBy(F.desc("qtd"), F.asc_nulls_first("tipo_despesa")).limit(k)
 
 
@@ -260,7 +260,7 @@ def monthly_distinct_suppliers_approx(mart: LegislatureMart, rsd: float = 0.01)
     ``rsd`` 0.01 keeps the standard error at 1%, far inside a 5% tolerance; the sketch is
     merged across tasks, so no per-month set of values is ever held.
     """
-    rows = mart.cleaned_despesas.filter(F.col("data_documento").isNotNull())
+    rows = mart.cleaned_expenses_with("data_documento", "cnpj_cpf_fornecedor").filter(F.col("data_documento").isNotNull())
     grouped = rows.groupBy(month_label("data_documento").alias("mes_ano")).agg(
         F.approx_count_distinct("cnpj_cpf_fornecedor", rsd).alias("fornecedores"),
         F.approx_count_distinct("id_deputado", rsd).alias("deputados"),
@@ -282,7 +282,7 @@ def supplier_concentration(mart: LegislatureMart, as_of: dt.date = DEFAULT_AS_OF
     supplier shares, 0 to 1). Spend is first reduced per (category, supplier), so a supplier
     holding a large share of the rows is collapsed map-side.
     """
-    rows = mart.cleaned_despesas.filter(in_year("data_documento", as_of) & F.col("tipo_despesa").isNotNull())
+    rows = mart.cleaned_expenses_with("data_documento", "tipo_despesa", "cnpj_cpf_fornecedor", "valor_liquido").filter(in_year("data_documento", as_of) & F.col("tipo_despesa").isNotNull())
     per_supplier = rows.groupBy("tipo_despesa", F.coalesce("cnpj_cpf_fornecedor", F.lit("")).alias("fornecedor")).agg(
         F.sum("valor_liquido").alias("v")
     )
