@@ -94,3 +94,21 @@ def test_nested_to_json_null_columns_and_stringify(spark):
     assert flat.columns == ["id", "micro_regiao", "empty"] and flat.first().micro_regiao == '{"a":"x"}'
     assert drop_all_null_columns(flat).columns == ["id", "micro_regiao"]
     assert stringify(flat).first() == ("1", '{"a":"x"}', None)
+
+
+def test_changed_rows_in_one_pass_equals_snapshot_by_snapshot(spark):
+    schema = "id bigint, c string, t timestamp_ntz"
+    snapshots = [
+        [(1, "A", at(0)), (2, "X", at(0))],
+        [(1, "A", at(1)), (2, "Y", at(1)), (3, "N", at(1))],
+        [(1, "B", at(2)), (2, "Y", at(2))],
+        [(1, "A", at(3)), (3, "N", at(3))],
+    ]
+    stored = changed_rows(spark.createDataFrame(snapshots[0], schema), None, "id", "t", ["c"])
+    for snap in snapshots[1:]:
+        stored = stored.unionByName(changed_rows(spark.createDataFrame(snap, schema), stored, "id", "t", ["c"]))
+    first = changed_rows(spark.createDataFrame(snapshots[0], schema), None, "id", "t", ["c"])
+    rest = spark.createDataFrame([r for s in snapshots[1:] for r in s], schema)
+    at_once = first.unionByName(changed_rows(rest, first, "id", "t", ["c"]))
+    assert sorted(tuple(r) for r in stored.collect()) == sorted(tuple(r) for r in at_once.collect())
+    assert sorted((r.id, r.c) for r in at_once.collect()) == [(1, "A"), (1, "A"), (1, "B"), (2, "X"), (2, "Y"), (3, "N")]
