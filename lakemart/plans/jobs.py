@@ -11,10 +11,16 @@ from lakemart.sinks import tables
 REPORT_SCHEMA = "dataset STRING, row_count BIGINT"
 
 
-def publish(warehouse: str, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-    """Overwrite dataset ``name`` under the warehouse folder with a full snapshot."""
+def publish(
+    warehouse: str, name: str, df: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
+) -> str:
+    """Overwrite dataset ``name`` under the warehouse folder with a full snapshot, optionally
+    range-clustered on ``cluster_by`` (large facts) and partitioned into folders."""
     path = f"{warehouse}/{name}"
-    tables.overwrite(df, path, partition_by)
+    if cluster_by:
+        tables.materialize(df, path, cluster_by, partition_by)
+    else:
+        tables.overwrite(df, path, partition_by)
     return path
 
 

@@ -49,7 +49,7 @@ def run(spark: SparkSession, root: str, warehouse: str, as_of: dt.date = dt.date
     publish(w, "dim_orgao", mart.dim_orgao(votes))
     publish(w, "dim_tempo", mart.dim_tempo(expenses, votes))
     facts = mart.fact_despesas(expenses).withColumn("ano_mes", (F.col("sk_data") / 100).cast("int"))
-    publish(w, "fact_despesas", facts, partition_by=["ano_mes"])
+    publish(w, "fact_despesas", facts, partition_by=["ano_mes"], cluster_by=["sk_deputado", "sk_data"])
     publish(w, "fact_votacoes", mart.fact_votacoes(votes))
     return report(spark, w, DATASETS)
 

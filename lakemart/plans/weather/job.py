@@ -58,5 +58,5 @@ def run(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
     publish(w, "dim_tempo_clima", m.dim_tempo_clima(obs, fc, air))
     publish(w, "fact_clima_historico", m.fact_clima_historico(obs))
     publish(w, "fact_previsao_tempo", m.fact_previsao_tempo(fc))
-    publish(w, "fact_qualidade_ar", m.fact_qualidade_ar(air))
+    publish(w, "fact_qualidade_ar", m.fact_qualidade_ar(air), cluster_by=["sk_data", "sk_localidade", "data_hora"])
     return report(spark, w, DATASETS)

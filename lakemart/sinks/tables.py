@@ -178,8 +178,19 @@ def update_where(spark: SparkSession, path: str, predicate: Column, values: dict
     rewrite(spark, target.select(*cols), path)
 
 
-def materialize(df: DataFrame, path: str, cluster_by: Sequence[str], files: int | None = None) -> None:
-    """Persist a derived table range-clustered and sorted on ``cluster_by`` in few files,
-    so readers skip row groups by the clustering keys."""
+def materialize(
+    df: DataFrame, path: str, cluster_by: Sequence[str], partition_by: Sequence[str] = (), files: int | None = None
+) -> None:
+    """Persist a derived table range-clustered and sorted on ``cluster_by``.
+
+    Range partitioning samples the keys to cut balanced ranges, so a hot leading key (one
+    large month) is split across tasks instead of landing in one, and each task writes
+    few files per folder. Sorting within tasks keeps row-group statistics tight, so
+    readers skip row groups by the clustering keys.
+    """
     n = files or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    df.repartitionByRange(n, *cluster_by).sortWithinPartitions(*cluster_by).write.mode("overwrite").parquet(path)
+    keys = [*partition_by, *[c for c in cluster_by if c not in partition_by]]
+    writer = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
