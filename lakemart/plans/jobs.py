@@ -32,3 +32,19 @@ def report(spark: SparkSession, warehouse: str, names: Sequence[str]) -> DataFra
     """One row per dataset with the rows it holds now (one count per dataset)."""
     rows = [(n, read_dataset(spark, warehouse, n).count()) for n in names]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def require_unique_keys(spark: SparkSession, warehouse: str, keys: dict[str, str]) -> None:
+    """Fail the run when a published dimension holds a key value more than once.
+
+    One small aggregate per dimension; only the offending counts reach the driver.
+    """
+    from pyspark.sql import functions as F
+
+    bad = []
+    for name, key in keys.items():
+        dup = read_dataset(spark, warehouse, name).groupBy(key).count().filter(F.col("count") > 1).count()
+        if dup:
+            bad.append((name, key, dup))
+    if bad:
+        raise ValueError(f"duplicated dimension keys: {bad}")

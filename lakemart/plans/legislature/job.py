@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.plans.jobs import publish, read_dataset, report
+from lakemart.plans.jobs import publish, read_dataset, report, require_unique_keys
 from lakemart.plans.legislature import loads, mart
 from lakemart.sinks import tables
 from lakemart.session import Tables
@@ -22,6 +22,15 @@ DATASETS = [
     "cleaned_partidos", "cleaned_despesas", "cleaned_votacoes", "dim_deputado", "dim_partido", "dim_tipo_despesa",
     "dim_fornecedor", "dim_orgao", "dim_tempo", "fact_despesas", "fact_votacoes",
 ]
+# Key column of each published dimension, checked for duplicates before the run ends.
+DIMENSION_KEYS = {
+    "dim_deputado": "sk_deputado",
+    "dim_partido": "id",
+    "dim_tipo_despesa": "sk_tipo_despesa",
+    "dim_fornecedor": "sk_fornecedor",
+    "dim_orgao": "sk_orgao",
+    "dim_tempo": "sk_data",
+}
 EVERY_VOTE = dt.datetime(1900, 1, 1)
 
 
@@ -51,6 +60,7 @@ def run(spark: SparkSession, root: str, warehouse: str, as_of: dt.date = dt.date
     facts = mart.fact_despesas(expenses).withColumn("ano_mes", (F.col("sk_data") / 100).cast("int"))
     publish(w, "fact_despesas", facts, partition_by=["ano_mes"], cluster_by=["sk_deputado", "sk_data"])
     publish(w, "fact_votacoes", mart.fact_votacoes(votes))
+    require_unique_keys(spark, w, DIMENSION_KEYS)
     return report(spark, w, DATASETS)
 
 

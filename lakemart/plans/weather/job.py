@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.operators.quality import conform, require_non_empty
-from lakemart.plans.jobs import publish, read_dataset, report
+from lakemart.plans.jobs import publish, read_dataset, report, require_unique_keys
 from lakemart.plans.weather import mart as m
 from lakemart.sinks import control, tables
 from lakemart.session import Tables
@@ -23,6 +23,11 @@ DATASETS = [
     "cleaned_daily_forecast", "cleaned_air_quality", "dim_localidade", "dim_tempo_clima", "fact_clima_historico",
     "fact_previsao_tempo", "fact_qualidade_ar",
 ]
+# Key column of each published dimension, checked for duplicates before the run ends.
+DIMENSION_KEYS = {
+    "dim_localidade": "sk_localidade",
+    "dim_tempo_clima": "sk_data",
+}
 MONTH = "mes_particao"
 
 
@@ -59,4 +64,5 @@ def run(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
     publish(w, "fact_clima_historico", m.fact_clima_historico(obs))
     publish(w, "fact_previsao_tempo", m.fact_previsao_tempo(fc))
     publish(w, "fact_qualidade_ar", m.fact_qualidade_ar(air), cluster_by=["sk_data", "sk_localidade", "data_hora"])
+    require_unique_keys(spark, w, DIMENSION_KEYS)
     return report(spark, w, DATASETS)
