@@ -7,11 +7,10 @@ months a fetch touches. Each load records its last run, last date and row count.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemart.functions import iso_date, iso_timestamp
 from lakemart.operators.quality import conform, require_non_empty
 from lakemart.plans.jobs import publish, read_dataset, report, require_unique_keys
 from lakemart.plans.weather import mart as m
@@ -36,10 +35,9 @@ def load_series(spark: SparkSession, fetched: DataFrame, path: str, state: str,
     batch = m.latest_fetch(require_non_empty(fetched, process))
     tables.upsert_partitioned(spark, path, batch, m.SERIES_KEY, MONTH, F.substring("time", 1, 7))
     stored = tables.read(spark, path)
-    summary = stored.agg(F.max("time").alias("t"), F.count(F.lit(1)).alias("n")).first()
-    last = summary["t"]
-    mark = None if last is None else dt.datetime.fromisoformat(last[:16] if "T" in last else last[:10])
-    control.write_state(spark, state, process, mark_time=mark, row_count=summary["n"])
+    parsed = F.coalesce(iso_timestamp("time", with_seconds=False), iso_date("time").cast("timestamp_ntz"))
+    summary = stored.agg(F.max(parsed).alias("t"), F.count(F.lit(1)).alias("n")).first()
+    control.write_state(spark, state, process, mark_time=summary["t"], row_count=summary["n"])
 
 
 def bronze(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
