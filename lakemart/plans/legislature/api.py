@@ -127,10 +127,13 @@ def deputies_incremental_load(spark: SparkSession, root: str, mark: int = 0) ->
     return loads.load_deputies(spark, Tables(spark, root).deputies, f"{folder}/raw_deputados", f"{folder}/controle", mark)
 
 
-def votes_incremental_load(spark: SparkSession, root: str, as_of: dt.date = q.DEFAULT_AS_OF) -> DataFrame:
-    """Votes inserted into a fresh bronze vote table by one load with no stored mark."""
+def votes_incremental_load(
+    spark: SparkSession, root: str, as_of: dt.date = q.DEFAULT_AS_OF, mark: dt.datetime | None = None
+) -> DataFrame:
+    """Votes inserted into a fresh bronze vote table by one load (no stored mark: the
+    default cursor of ``as_of`` minus 30 days, unless ``mark`` is given)."""
     folder = run_folder(spark, "votes_incremental_load")
-    return loads.load_votes(spark, Tables(spark, root).votes, f"{folder}/raw_votacoes", f"{folder}/controle", as_of)
+    return loads.load_votes(spark, Tables(spark, root).votes, f"{folder}/raw_votacoes", f"{folder}/controle", as_of, mark)
 
 
 def expense_month_work_list(spark: SparkSession, root: str, as_of: dt.date = q.DEFAULT_AS_OF) -> DataFrame:

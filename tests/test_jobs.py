@@ -34,4 +34,34 @@ def test_weather_job_restarted_after_a_stop_matches_a_clean_run(spark, data_dir,
     assert resumed == clean
     a = read_dataset(spark, f"{scratch_dir}/clean", "historical_weather_upsert")
     b = read_dataset(spark, stopped, "historical_weather_upsert")
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert same_multiset(a, b)
+
+
+import importlib
+
+import pytest
+
+def same_multiset(a, b):
+    """Equal as multisets, compared through per-row counts."""
+    ca, cb = a.groupBy(*a.columns).count(), b.groupBy(*b.columns).count()
+    return ca.subtract(cb).isEmpty() and cb.subtract(ca).isEmpty()
+
+
+# Columns that depend on when a row was processed or on how a table is stored.
+VOLATILE = {"data_processamento", "ano_mes", "mes_particao"}
+
+
+@pytest.mark.parametrize("domain", ["legislature", "vehicles", "geography", "weather", "catalogue"])
+def test_job_datasets_equal_their_queries(spark, data_dir, scratch_dir, domain):
+    api = importlib.import_module(f"lakemart.plans.{domain}.api")
+    job = importlib.import_module(f"lakemart.plans.{domain}.job")
+    root = f"{data_dir}/sf0.001"
+    report = {r.dataset: r.row_count for r in job.run(spark, root, scratch_dir).collect()}
+    for name, count in report.items():
+        written = read_dataset(spark, scratch_dir, name)
+        params = {"mark": job.EVERY_VOTE} if name == "votes_incremental_load" else {}
+        expected = getattr(api, name)(spark, root, **params)
+        cols = [c for c in expected.columns if c not in VOLATILE]
+        a, b = written.select(*cols), expected.select(*cols)
+        assert count == b.count(), name
+        assert same_multiset(a, b), name
