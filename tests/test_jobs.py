@@ -65,3 +65,26 @@ def test_job_datasets_equal_their_queries(spark, data_dir, scratch_dir, domain):
         a, b = written.select(*cols), expected.select(*cols)
         assert count == b.count(), name
         assert same_multiset(a, b), name
+
+
+def test_legislature_job_restarted_after_a_stop_matches_a_clean_run(spark, data_dir, scratch_dir):
+    from lakemart.plans.legislature import job as legislature_job
+    from lakemart.plans.legislature import loads
+    from lakemart.session import Tables
+
+    root = f"{data_dir}/sf0.001"
+    clean_dir, stopped = f"{scratch_dir}/clean", f"{scratch_dir}/stopped"
+    clean = sorted(tuple(r) for r in legislature_job.run(spark, root, clean_dir).collect())
+    raw = Tables(spark, root)
+    # A run that stopped after the deputy load and the first stream refresh.
+    loads.load_deputies(spark, raw.deputies, f"{stopped}/deputies_incremental_load", f"{stopped}/controle")
+    loads.refresh_cleaned_deputies(
+        spark, f"{root}/deputies.parquet", f"{stopped}/cleaned_deputados", f"{stopped}/_streams/deputados"
+    )
+    resumed = sorted(tuple(r) for r in legislature_job.run(spark, root, stopped).collect())
+    assert resumed == clean
+    for name in ["cleaned_deputados", "dim_deputado", "fact_despesas", "cleaned_votacoes"]:
+        cols = [c for c in read_dataset(spark, clean_dir, name).columns if c not in VOLATILE]
+        assert same_multiset(
+            read_dataset(spark, clean_dir, name).select(*cols), read_dataset(spark, stopped, name).select(*cols)
+        ), name
