@@ -143,3 +143,99 @@ def load_expense_months(
         status = control.FAILED if first_failed is not None else control.SUCCESS
         control.write_state(spark, state, PROCESS, mark_time=mark, status=status, row_count=batch.count())
     return batch
+
+
+# Fields of a vote record in the API and the bronze columns they load into; the bill
+# reference text (``proposicaoObjeto``) is split into type, number and year.
+VOTE_API_FIELDS = {
+    "id": "id",
+    "data": "data",
+    "dataHoraRegistro": "data_hora_registro",
+    "siglaOrgao": "sigla_orgao",
+    "idOrgao": "id_orgao",
+    "uriOrgao": "uri_orgao",
+    "uriEvento": "uri_evento",
+    "uriProposicaoObjeto": "uri_proposicao_votada",
+    "aprovacao": "aprovacao",
+    "descricao": "objeto_votacao",
+}
+VOTE_RECORD = (
+    "id STRING, data STRING, dataHoraRegistro STRING, siglaOrgao STRING, idOrgao STRING, uriOrgao STRING, "
+    "uriEvento STRING, proposicaoObjeto STRING, uriProposicaoObjeto STRING, aprovacao STRING, descricao STRING"
+)
+VOTE_WINDOW = ["data_inicio", "data_fim"]
+
+
+def vote_windows(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
+    """One request window per calendar month from ``start`` through ``end`` (both included)."""
+    months = spark.range(1).select(
+        F.explode(F.sequence(F.lit(dt.date(start.year, start.month, 1)), F.lit(end), F.expr("INTERVAL 1 MONTH"))).alias("m")
+    )
+    return months.select(
+        F.greatest(F.col("m"), F.lit(start)).alias("data_inicio"),
+        F.least(F.last_day("m"), F.lit(end)).alias("data_fim"),
+    )
+
+
+def vote_requests(windows: DataFrame, base_url: str) -> DataFrame:
+    url = F.format_string(
+        f"{base_url.rstrip('/')}/votacoes?dataInicio=%s&dataFim=%s&ordem=ASC&ordenarPor=dataHoraRegistro"
+        f"&itens={PAGE_SIZE}&pagina=1",
+        F.col("data_inicio").cast("string"), F.col("data_fim").cast("string"),
+    )
+    return windows.select(*VOTE_WINDOW, url.alias("url"))
+
+
+def decode_votes(responses: DataFrame) -> DataFrame:
+    """Bronze vote rows, every field as text, bill reference split into its three parts."""
+    from lakemart.functions import bill_parts
+    from lakemart.operators.payloads import stringify
+
+    rows = unwrap_records(responses, "body", VOTE_RECORD, "dados")
+    kind, number, year = bill_parts("proposicaoObjeto")
+    named = rows.select(
+        *[F.col(api).alias(col) for api, col in VOTE_API_FIELDS.items()],
+        kind.alias("proposicao_cod_tipo"), number.alias("proposicao_numero"), year.alias("proposicao_ano"),
+    )
+    ordered = [
+        "id", "data", "data_hora_registro", "sigla_orgao", "id_orgao", "uri_orgao", "uri_evento", "proposicao_cod_tipo",
+        "proposicao_numero", "proposicao_ano", "uri_proposicao_votada", "aprovacao", "objeto_votacao",
+    ]
+    return stringify(named.select(*ordered))
+
+
+def load_vote_pages(
+    spark: SparkSession,
+    windows: DataFrame,
+    transport: Transport,
+    bronze: str,
+    dead_letters: str,
+    state: str,
+    mark: dt.datetime,
+    base_url: str,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    **options,
+) -> DataFrame:
+    """Fetch every page of every date window and insert votes registered after ``mark``
+    (or with an unparsable registration time) by vote id; store the new time mark after
+    the insert. Returns the inserted votes."""
+    from lakemart.functions import iso_timestamp
+    from lakemart.operators.incremental import after_time_mark
+
+    prepare = prepare or (lambda df: df)
+    first = fetch_per_row(prepare(vote_requests(windows, base_url)), "url", transport, keep=VOTE_WINDOW, **options).checkpoint()
+    more = first.filter((F.col("status") == 200) & (last_page() > 1)).select(*VOTE_WINDOW, "url", last_page().alias("_last"))
+    rest = numbered_pages(more, "url", F.col("_last")).select(*VOTE_WINDOW, "url")
+    others = fetch_per_row(prepare(rest), "url", transport, keep=VOTE_WINDOW, **options)
+    responses = first.unionByName(others).checkpoint()
+    ok, dead = split_failures(responses)
+    registered = iso_timestamp("data_hora_registro")
+    votes = after_time_mark(decode_votes(ok), registered, mark).dropDuplicates(["id"])
+    inserted = tables.insert_new(spark, bronze, votes, ["id"])
+    tables.append(dead, dead_letters)
+    newest = inserted.agg(F.max(registered).alias("m"), F.count(F.lit(1)).alias("n")).first()
+    if newest["n"]:
+        control.write_state(
+            spark, state, "votacoes", mark_time=max(mark, newest["m"]) if newest["m"] else mark, row_count=newest["n"]
+        )
+    return inserted

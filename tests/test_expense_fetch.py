@@ -59,3 +59,32 @@ def test_a_failed_month_keeps_its_stored_rows(spark, scratch_dir):
     load_expense_months(spark, work, Recorded(), bronze, dead, state, dt.datetime(2025, 1, 2), BASE, sleep=lambda s: None)
     stored = sorted((r.id_deputado, r.cod_documento, r.data_ingestao.day) for r in tables.read(spark, bronze).collect())
     assert stored == [(1, "a1", 2), (1, "a2", 2), (1, "a3", 2), (2, "c1", 1), (2, "c2", 1)]
+
+
+VOTE_PAGE = (
+    # Made-up vote page for the test.
+    '{"dados": ['
+    '{"id": "1-1", "data": "2024-05-02", "dataHoraRegistro": "2024-05-02T10:00", "proposicaoObjeto": "PL 1234/2024", "aprovacao": 1},'
+    '{"id": "1-2", "data": "2024-05-03", "dataHoraRegistro": "2024-05-03T10:00:30", "proposicaoObjeto": "PL 1234 /2024"},'
+    '{"id": "1-3", "data": "2024-05-04", "dataHoraRegistro": "03/05/2024 10:00", "proposicaoObjeto": "PEC"},'
+    '{"id": "1-4", "data": "2024-04-01", "dataHoraRegistro": "2024-04-01T10:00", "proposicaoObjeto": null}'
+    '], "links": []}'
+)
+
+
+class OneVotePage:
+    def __call__(self, u, attempt, row):
+        return 200, VOTE_PAGE
+
+
+def test_vote_pages_split_bills_keep_text_and_apply_the_mark(spark, scratch_dir):
+    from lakemart.plans.legislature.fetching import load_vote_pages, vote_windows
+
+    windows = vote_windows(spark, dt.date(2024, 5, 1), dt.date(2024, 5, 31))
+    got = load_vote_pages(
+        spark, windows, OneVotePage(), f"{scratch_dir}/b", f"{scratch_dir}/d", f"{scratch_dir}/c",
+        dt.datetime(2024, 4, 30), BASE,
+    )
+    rows = sorted((r.id, r.proposicao_cod_tipo, r.proposicao_numero, r.proposicao_ano, r.aprovacao) for r in got.collect())
+    assert rows == [("1-1", "PL", "1234", "2024", "1"), ("1-2", "PL", "1234", "2024", None), ("1-3", "PEC", None, None, None)]
+    assert control.read_state(spark, f"{scratch_dir}/c", "votacoes")["mark_time"] == dt.datetime(2024, 5, 3, 10, 0, 30)
