@@ -141,9 +141,10 @@ def fetch_details(
     """Fetch the detail document of every listed item and decode it with ``schema``.
 
     Returns (decoded documents, dead letters); a failed fetch never stops the others, and
-    a field missing from a document reads null.
+    a field missing from a document reads null. The responses are checkpointed, so each item
+    is fetched once although both results read them.
     """
-    responses = fetch_per_row(items, url_col, transport, keep=keep, **options)
+    responses = fetch_per_row(items, url_col, transport, keep=keep, **options).checkpoint()
     ok, dead = split_failures(responses)
     decoded = ok.select(*keep, url_col, "collected_at", F.from_json("body", schema).alias("doc")).select(
         *keep, url_col, "collected_at", "doc.*"
