@@ -10,6 +10,7 @@ from lakemart.plans.legislature.queries import name_mentions
 
 
 def test_name_mentions_equals_substring_search(spark):
+    # Made-up names and texts for the test.
     names = ["Ana", "Ana Lu", "Lu", "João Paulo Silva", "X", "Maria das Dores Ferreira Lima", "", "ana"]
     texts = [
         "Requerimento de Ana Lu sobre banana",
