@@ -8,8 +8,6 @@ by that page's own pointer, so a chain of n pages resolves in about log2(n) join
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,12 +55,16 @@ def dead_letters(pages: DataFrame) -> DataFrame:
     )
 
 
-def reached_list_pages(resp: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def reached_list_pages(resp: DataFrame, max_rounds: int = 64) -> DataFrame:
     """List pages reached by following ``next`` from each chain start.
 
     A start is a responded list page that no responded page of the same endpoint names as
-    ``next``; a page is reached when its chain back to a start is unbroken. Pages caught in
-    a ``next`` cycle are never reached. Each doubling round is checkpointed to cut lineage.
+    ``next``; a page is reached when its chain back to a start is unbroken. Each round
+    replaces every page's pointer to an earlier page by that page's pointer (null once the
+    start is reached), so a page at distance d resolves in about log2(d) rounds. The pages
+    of a chain cover every distance up to its length, so a round that resolves no page
+    means only pages caught in a ``next`` cycle are left, and they are not reached. Each
+    round is checkpointed to cut lineage; only one count per round reaches the driver.
     """
     lists = resp.filter(F.col("doc.results").isNotNull()).select(
         "endpoint", "url", F.col("doc.next").alias("next")
@@ -71,12 +73,11 @@ def reached_list_pages(resp: DataFrame, max_rounds: int | None = None) -> DataFr
         "endpoint", F.col("next").alias("url"), F.col("url").alias("pred")
     )
     preds = links.groupBy("endpoint", "url").agg(F.min("pred").alias("ptr"))
-    state = lists.select("endpoint", "url").join(preds, ["endpoint", "url"], "left")
     checkpoint_root(resp.sparkSession)
-    n = state.count()
-    rounds = max_rounds if max_rounds is not None else max(1, math.ceil(math.log2(max(n, 2)))) + 1
-    for _ in range(rounds):
-        if state.filter(F.col("ptr").isNotNull()).isEmpty():
+    state = lists.select("endpoint", "url").join(preds, ["endpoint", "url"], "left").checkpoint()
+    pending = state.filter(F.col("ptr").isNotNull()).count()
+    for _ in range(max_rounds):
+        if pending == 0:
             break
         hop = state.select("endpoint", F.col("url").alias("ptr"), F.col("ptr").alias("ptr2"))
         state = (
@@ -84,6 +85,10 @@ def reached_list_pages(resp: DataFrame, max_rounds: int | None = None) -> DataFr
             .select("endpoint", "url", F.when(F.col("ptr").isNotNull(), F.col("ptr2")).alias("ptr"))
             .checkpoint()
         )
+        left = state.filter(F.col("ptr").isNotNull()).count()
+        if left == pending:
+            break
+        pending = left
     reached = state.filter(F.col("ptr").isNull()).select("endpoint", "url")
     return resp.join(reached, ["endpoint", "url"], "left_semi")
 
