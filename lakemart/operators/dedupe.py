@@ -53,3 +53,9 @@ def most_frequent(df: DataFrame, keys: Sequence[str], value: str, alias: str | N
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """The first ``k`` rows under a total order (planned as TakeOrderedAndProject)."""
     return df.orderBy(*order).limit(k)
+
+
+def preview(df: DataFrame, n: int = 20) -> DataFrame:
+    """Any ``n`` rows, for a look at a table; which rows is unspecified (no sort, so Spark
+    stops reading once it has them)."""
+    return df.limit(n)

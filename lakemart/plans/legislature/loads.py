@@ -49,6 +49,21 @@ def load_deputies(spark: SparkSession, deputies: DataFrame, bronze: str, state:
     return appended
 
 
+def load_parties(spark: SparkSession, parties: DataFrame, bronze: str, state: str) -> DataFrame:
+    """Append parties whose id is above the stored id mark, nested status values kept as
+    JSON text, then store the new mark. New columns are added by the append."""
+    from lakemart.operators.payloads import nested_to_json
+
+    stored = control.read_state(spark, state, "partidos")
+    mark = stored["mark_id"] if stored and stored["mark_id"] is not None else 0
+    batch = nested_to_json(after_id_mark(parties, "id", mark).distinct())
+    appended = tables.insert_new(spark, bronze, batch, ["id"])
+    summary = appended.agg(F.max("id").alias("m"), F.count(F.lit(1)).alias("n")).first()
+    if summary["n"]:
+        control.write_state(spark, state, "partidos", mark_id=max(summary["m"], mark), row_count=summary["n"])
+    return appended
+
+
 def registration_time():
     return iso_timestamp("data_hora_registro")
 

@@ -64,3 +64,16 @@ def test_brand_backfill_resumes_to_the_same_result(spark, scratch_dir):
     b = sorted(tuple(r) for r in tables.read(spark, f"{part}/t").select("id_marca", "id_modelo", "run").collect())
     assert a == b and len(a) == len(pairs)
     assert {r[0]: r[2] for r in a} == {3: 1, 4: 1, 9: 2, 15: 3, 16: 3, 40: 8}
+
+
+def test_party_load_keeps_status_json_and_new_ids_only(spark, scratch_dir):
+    from lakemart.plans.legislature.loads import load_parties
+
+    # Made-up parties for the test.
+    rows = [(1, "AB", "Partido A", "u1", '{"situacao": "Ativo"}'), (2, "CD", "Partido C", "u2", None)]
+    parties = spark.createDataFrame(rows, "id bigint, sigla string, nome string, uri string, status string")
+    bronze, state = f"{scratch_dir}/b", f"{scratch_dir}/c"
+    assert load_parties(spark, parties, bronze, state).count() == 2
+    more = parties.unionByName(spark.createDataFrame([(3, "EF", "Partido E", "u3", "{}")], parties.schema))
+    assert [r.id for r in load_parties(spark, more, bronze, state).collect()] == [3]
+    assert control.read_state(spark, state, "partidos")["mark_id"] == 3

@@ -112,3 +112,10 @@ def test_changed_rows_in_one_pass_equals_snapshot_by_snapshot(spark):
     at_once = first.unionByName(changed_rows(rest, first, "id", "t", ["c"]))
     assert sorted(tuple(r) for r in stored.collect()) == sorted(tuple(r) for r in at_once.collect())
     assert sorted((r.id, r.c) for r in at_once.collect()) == [(1, "A"), (1, "A"), (1, "B"), (2, "X"), (2, "Y"), (3, "N")]
+
+
+def test_preview_returns_at_most_n_rows(spark):
+    from lakemart.operators.dedupe import preview
+
+    df = spark.range(100)
+    assert preview(df, 7).count() == 7 and preview(df.limit(3), 7).count() == 3
