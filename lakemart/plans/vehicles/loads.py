@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.operators.incremental import next_key_batch, range_of_run
+from lakemart.session import checkpoint_root
 from lakemart.sinks import control, tables
 
 MODEL_YEARS = "anos"
@@ -61,10 +62,13 @@ def run_brand_backfill(
     same rows instead of adding them), then stores the next mark (range end + 1) with ``EM_ANDAMENTO``, or
     ``CONCLUIDO`` once the mark passes the largest brand. Ranges holding no brand need no
     job: the run numbers that hold brands are read once (one small integer per non-empty
-    range, bounded by the brand catalogue) and the mark steps between them. ``max_runs``
-    stops early, which is how resumption is exercised. Returns the final status.
+    range, bounded by the brand catalogue) and the mark steps between them. The distinct
+    (brand, model) pairs are checkpointed once, so each run filters that small table instead
+    of rescanning the prices. ``max_runs`` stops early, which is how resumption is
+    exercised. Returns the final status.
     """
-    pairs = brand_models(prices)
+    checkpoint_root(spark)
+    pairs = brand_models(prices).checkpoint()
     state = control.read_state(spark, state_path, BACKFILL)
     if state is not None and state["status"] == control.DONE:
         return control.DONE
