@@ -24,3 +24,56 @@ def decode_daily(payloads: DataFrame, body: str = "body") -> DataFrame:
     position (null where the element is null or the measure's array is absent)."""
     parsed = payloads.select(F.from_json(body, DAILY_PAYLOAD_SCHEMA).alias("p")).select("p.*")
     return zip_series(parsed, "daily", "time", MEASURES, HEADER)
+
+
+def load_daily_payloads(
+    spark,
+    places: DataFrame,
+    transport,
+    landing: str,
+    bronze: str,
+    state: str,
+    base_url: str,
+    prepare=None,
+    **options,
+) -> DataFrame:
+    """Fetch one daily payload per place inside executors, land the responses untouched
+    (partitioned by collection day), decode from the landed files, and upsert the rows on
+    (latitude, longitude, time) into the month-partitioned bronze table.
+
+    Decoding reads the landed copy, never the fetch itself, so a re-executed task cannot
+    fetch twice into the table. Returns the decoded rows of this load.
+    """
+    from lakemart.plans.weather.job import MONTH
+    from lakemart.plans.weather.mart import SERIES_KEY, latest_fetch
+    from lakemart.sinks import control, tables
+    from lakemart.sources.fetch import fetch_per_row, split_failures
+    from lakemart.sources.landed import land_responses
+
+    url = F.format_string(
+        f"{base_url.rstrip('/')}/forecast?latitude=%s&longitude=%s&daily=weather_code,temperature_2m_max,"
+        "temperature_2m_min,temperature_2m_mean,precipitation_sum,wind_speed_10m_max&past_days=30",
+        F.col("latitude").cast("string"), F.col("longitude").cast("string"),
+    )
+    requests = places.select("uf", "capital", "latitude", "longitude", url.alias("url"))
+    if prepare is not None:
+        requests = prepare(requests)
+    responses = fetch_per_row(requests, "url", transport, keep=["uf", "capital"], **options)
+    ok, _dead = split_failures(responses)
+    land_responses(ok.select("uf", "capital", "url", "status", "body", "collected_at"), landing)
+    landed = spark.read.schema(
+        "uf STRING, capital STRING, url STRING, status BIGINT, body STRING, collected_at TIMESTAMP_NTZ"
+    ).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(landing)
+    batch = latest_fetch(decode_with_time(landed))
+    tables.upsert_partitioned(spark, bronze, batch, SERIES_KEY, MONTH, F.substring("time", 1, 7))
+    summary = tables.read(spark, bronze).agg(F.count(F.lit(1)).alias("n")).first()
+    control.write_state(spark, state, "historical_weather", row_count=summary["n"])
+    return batch
+
+
+def decode_with_time(landed: DataFrame, body: str = "body") -> DataFrame:
+    """Decode landed payloads, keeping each payload's collection time as ``fetched_at``."""
+    parsed = landed.select(F.from_json(body, DAILY_PAYLOAD_SCHEMA).alias("p"), F.col("collected_at").alias("fetched_at"))
+    return zip_series(parsed.select("p.*", "fetched_at"), "daily", "time", MEASURES, [*HEADER, "fetched_at"]).select(
+        *HEADER, "time", *MEASURES, "fetched_at"
+    )
