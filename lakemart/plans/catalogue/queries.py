@@ -33,6 +33,8 @@ def _bands(value, bands, last):
 
 
 def strongest(mart: CatalogueMart, k: int = 10) -> DataFrame:
+    """The ``k`` creatures with the highest total of base stats, with the six stats as
+    columns."""
     current = mart.creature_current.filter(F.size("stats") > 0)
     total = F.aggregate(
         F.transform("stats", lambda s: s["base_stat"].cast("bigint")),
@@ -49,6 +51,8 @@ def strongest(mart: CatalogueMart, k: int = 10) -> DataFrame:
 
 
 def type_distribution(mart: CatalogueMart) -> DataFrame:
+    """Creatures per type, counted separately as primary (slot 1) and secondary
+    (slot 2) type."""
     types = mart.creature_current.select("id", F.explode("types").alias("t")).select(
         "id", F.col("t.type_name").alias("tipo"), F.col("t.slot").alias("slot")
     )
@@ -65,6 +69,8 @@ def type_distribution(mart: CatalogueMart) -> DataFrame:
 
 
 def rarity(mart: CatalogueMart, k: int = 20) -> DataFrame:
+    """The ``k`` default creatures found in the fewest distinct location areas (at least
+    one), with a rarity band."""
     areas = F.size(F.array_distinct(F.filter(F.coalesce("location_area_ids", F.array().cast("array<bigint>")), lambda x: x.isNotNull())))
     counted = mart.creature_current.filter(F.col("is_default")).select(
         "id", F.col("name").alias("criatura"), areas.cast("bigint").alias("qtd_locais")
@@ -144,6 +150,7 @@ def breeding_pairs(mart: CatalogueMart, k: int = 50) -> DataFrame:
 
 
 def stats_by_generation(mart: CatalogueMart) -> DataFrame:
+    """Mean of each base stat of default creatures per generation band of ids."""
     defaults = mart.creature_current.filter(F.col("is_default"))
     rows = defaults.select("id", _bands(F.col("id"), GENERATION_BANDS, GENERATION_LAST).alias("geracao"), F.explode_outer("stats").alias("s"))
     aggs = [

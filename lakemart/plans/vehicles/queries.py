@@ -94,6 +94,8 @@ def depreciation(mart: VehiclesMart) -> DataFrame:
 
 
 def fuel_of(id_ano: str = "id_ano"):
+    """Fuel label of a model-year code by its suffix (``-1`` petrol, ``-2`` alcohol,
+    ``-3`` diesel, anything else other)."""
     out = None
     for suffix, fuel in FUEL_BY_SUFFIX:
         cond = F.col(id_ano).endswith(suffix)
@@ -102,6 +104,8 @@ def fuel_of(id_ano: str = "id_ano"):
 
 
 def price_by_fuel(mart: VehiclesMart) -> DataFrame:
+    """Count, mean, minimum and maximum positive price per fuel, read from the suffix of
+    the model-year code."""
     grouped = mart.positive_prices.groupBy(fuel_of().alias("tipo_combustivel")).agg(
         F.count(F.lit(1)).alias("qtd_veiculos"),
         F.avg("preco").alias("_media"),

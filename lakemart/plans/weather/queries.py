@@ -35,6 +35,8 @@ def _bands(value: Column, bands, worst: str) -> Column:
 
 
 def regional_temperature(mart: WeatherMart, as_of: dt.date = DEFAULT_AS_OF, days: int = 365) -> DataFrame:
+    """Monthly mean, minimum and maximum of the daily mean temperature per region over
+    the last ``days`` days, with the number of places reporting."""
     rows = mart.cleaned_historical_weather.filter(_between_days(F.col("time"), as_of, days))
     grouped = rows.groupBy(region_of("uf").alias("regiao"), month_label("time").alias("mes_ano")).agg(
         F.count_distinct("capital", "uf").alias("qtd_capitais"),
@@ -53,6 +55,9 @@ def regional_temperature(mart: WeatherMart, as_of: dt.date = DEFAULT_AS_OF, days
 
 
 def air_quality_rank(mart: WeatherMart, as_of: dt.date = DEFAULT_AS_OF, days: int = 365, k: int = 10) -> DataFrame:
+    """Places ranked by a pollution score built from their rounded yearly means of
+    PM2.5, PM10, NO2 and ozone, each weighted against its reference level; the ``k`` cleanest
+    with a quality band."""
     hours = mart.cleaned_air_quality.filter(_between_days(F.to_date("time"), as_of, days))
     means = hours.groupBy("capital", "uf").agg(
         F.round(F.avg("pm2_5"), 2).alias("pm25_media"),
@@ -79,6 +84,8 @@ def air_quality_rank(mart: WeatherMart, as_of: dt.date = DEFAULT_AS_OF, days: in
 
 
 def north_vs_south(mart: WeatherMart, as_of: dt.date = DEFAULT_AS_OF, days: int = 1825) -> DataFrame:
+    """Yearly mean temperature and rain of the North and South regions side by side,
+    with the temperature gap between them."""
     rows = mart.cleaned_historical_weather.filter(_between_days(F.col("time"), as_of, days)).withColumn(
         "regiao", region_of("uf")
     ).filter(F.col("regiao").isin("Norte", "Sul"))
@@ -107,6 +114,8 @@ def north_vs_south(mart: WeatherMart, as_of: dt.date = DEFAULT_AS_OF, days: int
 
 
 def forecast_accuracy(mart: WeatherMart, as_of: dt.date = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Per place, the absolute error of the stored forecast of the maximum temperature
+    against the observation of the same day over the last ``days`` days, with an accuracy band."""
     forecasts = mart.cleaned_daily_forecast.filter(_between_days(F.col("time"), as_of, days)).select(
         "capital", "uf", "time", F.col("temperature_2m_max").alias("f")
     )
