@@ -10,8 +10,10 @@ each length and looks their places up in the plan.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, insort
 from collections import defaultdict
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,10 @@ from lakemart.llm.columns import add_columns
 
 CAPACITY = 2_048
 END_OF_TEXT = 0
+#: A word and the mark after it are tokenised apart, and case does not count. This holds for
+#: these letters, which lower-casing and normalising leave single letters.
+MARKS = ".,"
+WORD = re.compile(f"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{MARKS}]?)").fullmatch
 #: Pieces of one length that one task numbers.
 NUMBERED = 10_000
 
@@ -38,17 +44,35 @@ class Tokens(dict):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks share the machine already
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts. White space separates tokens, so chunks between spaces stand for themselves."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self) > self.MOST:
             self.clear()
-        new = list({chunk for chunks in split for chunk in chunks if chunk not in self})
-        for chunk, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[chunk] = np.array(encoded.ids, "<u4").tobytes()
+        self._learn(set(chain.from_iterable(split)).difference(self))
         return [b"".join(map(self.__getitem__, chunks)) for chunks in split]
 
+    def _learn(self, new: set[str]) -> None:
+        """Tokenise new chunks: plain words all in one text, which splits where a token ends a word."""
+        plain = {chunk: (m[1].lower(), m[2]) for chunk in new if (m := WORD(chunk))}
+        words = list({word for word, _ in plain.values()}.difference(self, [""]))
+        joined = [" ".join(words[i : i + 200]) for i in range(0, len(words), 200)]
+        encoded = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.array([i for text in encoded for i in text.ids], "<u4")
+        ends, packed, start = (np.flatnonzero(self.ends_word[ids]) + 1) * 4, ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist(), strict=True):
+            self[word] = packed[start:end]
+            start = end
+        rest = ["", *MARKS, *new.difference(plain)]
+        for chunk, encoded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self[chunk] = np.array(encoded.ids, "<u4").tobytes()
+        for chunk, (word, mark) in plain.items():
+            self[chunk] = self[word] + self[mark]
+
 
 def tokenise(documents: DataFrame, definition: str, text: str = "text") -> DataFrame:
     """``documents`` with ``ids``, the whole text's token ids and an end-of-text id, as packed
