@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from lakemart.session import checkpoint_root
+
 #: A word is a run of characters other than ASCII white space.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -33,6 +35,13 @@ def content_hash(text: Column) -> Column:
     return F.xxhash64(text_or_empty(text))
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once and kept in the session's shared checkpoint folder, so that lost
+    executors lose nothing."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def add_columns(rows: DataFrame, fields: list[StructField], compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
     """Add columns computed in Python from Arrow batches; a column of the same name is replaced.
 

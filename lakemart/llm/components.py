@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.llm.columns import stored
+
 
 def _edges(pairs: DataFrame) -> DataFrame:
     return pairs.where("a != b").distinct()
@@ -29,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     a count and a checksum per round reach the driver. A node with very many links is one
     partly aggregated row on one side of each join and splittable rows on the other.
     """
-    edges = _edges(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))).checkpoint()
+    edges = stored(_edges(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))))
     seen = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -39,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = small.select(F.col("b").alias("a"), F.col("least").alias("b")).union(
             small.select("a", F.col("least").alias("b"))
         )
-        edges = _edges(small).checkpoint()
+        edges = stored(_edges(small))
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen or not state[0]:
             break

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField
 from tokenizers import Tokenizer
 
-from lakemart.llm.columns import add_columns
+from lakemart.llm.columns import add_columns, stored
 
 CAPACITY = 2_048
 END_OF_TEXT = 0
@@ -220,5 +220,5 @@ def pack_documents(
     tokens = tokenise(documents.select(key, F.col(text).alias("_text")), definition, "_text").drop("_text")
     pieces = cut(tokens, capacity).withColumn("ids_crc32", F.crc32("ids"))
     columns = [key, "piece", "start", "length", "ids_crc32"]
-    stored = pieces.select(*columns, *["ids"] * keep_ids).checkpoint()
-    return pack(spark, stored, [key, "piece", "ids_crc32"], capacity)
+    pieces = stored(pieces.select(*columns, *["ids"] * keep_ids))
+    return pack(spark, pieces, [key, "piece", "ids_crc32"], capacity)

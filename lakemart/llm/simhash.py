@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from lakemart.llm.columns import add_columns, content_hash, text_or_empty
+from lakemart.llm.columns import add_columns, content_hash, stored, text_or_empty
 from lakemart.llm.components import connected_components
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -88,10 +88,10 @@ def near_duplicates(
     (null if no document in it has a key). Copies are reduced to one fingerprint before the
     search, so a large group of them adds no pairs.
     """
-    prints = fingerprints(documents, key, text, shingle).checkpoint()
+    prints = stored(fingerprints(documents, key, text, shingle))
     distinct = prints.groupBy("bits").agg(F.min("key").alias("least"))
     groups = connected_components(close_pairs(distinct.select("bits"), distance)).withColumnRenamed("node", "bits")
-    rooted = distinct.join(groups, "bits", "left").withColumn("root", F.coalesce("root", "bits")).checkpoint()
+    rooted = stored(distinct.join(groups, "bits", "left").withColumn("root", F.coalesce("root", "bits")))
     components = rooted.groupBy("root").agg(F.min("least").alias("component"))
     return prints.join(rooted.join(components, "root").select("bits", "component"), "bits").select(
         "key", "content", "bits", "component"
