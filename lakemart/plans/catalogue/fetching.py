@@ -44,7 +44,8 @@ def load_creature_details(
     **options,
 ) -> DataFrame:
     """Fetch and store the details of listed creatures above the id mark; returns the
-    inserted documents. Failed fetches are kept as dead letters."""
+    inserted documents. Failed fetches are kept as dead letters, and the mark stays below the
+    smallest failed id, so that the next run asks for it again."""
     stored = control.read_state(spark, state, PROCESS)
     mark = stored["mark_id"] if stored and stored["mark_id"] is not None else None
     requests = after_id_mark(detail_requests(items, base_url), "item_id", mark)
@@ -55,7 +56,9 @@ def load_creature_details(
     rows = docs.filter(F.col("id").isNotNull()).select(*columns, F.lit(at).cast("timestamp_ntz").alias("fetched_at"))
     inserted = tables.insert_new(spark, bronze, rows, ["id"])
     tables.append(dead, dead_letters)
-    summary = inserted.agg(F.max("id").alias("m"), F.count(F.lit(1)).alias("n")).first()
-    if summary["n"]:
-        control.write_state(spark, state, PROCESS, mark_id=max(summary["m"], mark or 0), row_count=summary["n"])
+    newest, failed = rows.agg(F.max("id")).first()[0], dead.agg(F.min("item_id")).first()[0]
+    if newest is not None:
+        reached = max(newest, mark or 0)
+        reached = reached if failed is None else min(reached, failed - 1)
+        control.write_state(spark, state, PROCESS, mark_id=reached, row_count=inserted.count())
     return inserted

@@ -128,7 +128,7 @@ def load_expense_months(
     staging = f"{bronze.rstrip('/')}_batches/{at.strftime('%Y%m%dT%H%M%S')}"
     tables.overwrite(loaded, staging)
     batch = spark.read.parquet(staging)
-    if tables.exists(spark, bronze):
+    if tables.exists_for_write(spark, bronze):
         stored = tables.read(spark, bronze)
         kept = stored.join(complete, MONTH, "left_anti").select(*stored.columns)
         tables.rewrite(spark, kept.unionByName(batch), bronze)
@@ -218,7 +218,8 @@ def load_vote_pages(
 ) -> DataFrame:
     """Fetch every page of every date window and insert votes registered after ``mark``
     (or with an unparsable registration time) by vote id; store the new time mark after
-    the insert. Returns the inserted votes."""
+    the insert. While any page fails the mark stays, so that its votes are not taken for old
+    ones once it answers. Returns the inserted votes."""
     from lakemart.functions import iso_timestamp
     from lakemart.operators.incremental import after_time_mark
 
@@ -233,9 +234,11 @@ def load_vote_pages(
     votes = after_time_mark(decode_votes(ok), registered, mark).dropDuplicates(["id"])
     inserted = tables.insert_new(spark, bronze, votes, ["id"])
     tables.append(dead, dead_letters)
-    newest = inserted.agg(F.max(registered).alias("m"), F.count(F.lit(1)).alias("n")).first()
-    if newest["n"]:
+    failed = not dead.isEmpty()
+    newest = votes.agg(F.max(registered)).first()[0]
+    if failed or newest:
         control.write_state(
-            spark, state, "votacoes", mark_time=max(mark, newest["m"]) if newest["m"] else mark, row_count=newest["n"]
+            spark, state, "votacoes", mark_time=mark if failed or not newest else max(mark, newest),
+            status=control.FAILED if failed else control.SUCCESS, row_count=inserted.count(),
         )
     return inserted

@@ -108,7 +108,7 @@ def replace_expense_months(spark: SparkSession, expenses: DataFrame, bronze: str
     """
     batch = month_replaced_expenses(expenses)
     months = batch.select("id_deputado", "ano", "mes").distinct()
-    if tables.exists(spark, bronze):
+    if tables.exists_for_write(spark, bronze):
         stored = tables.read(spark, bronze)
         kept = stored.join(months, ["id_deputado", "ano", "mes"], "left_anti").select(*stored.columns)
         tables.rewrite(spark, kept.unionByName(batch), bronze)

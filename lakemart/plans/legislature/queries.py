@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemart.functions.numbers import rounded_ratio
 from lakemart.functions import month_label, region_of
 from lakemart.plans.legislature.mart import EXPENSE_CORE, LegislatureMart, month_replaced_expenses
 
@@ -39,7 +40,6 @@ def top_spenders(mart: LegislatureMart, as_of: dt.date = DEFAULT_AS_OF, k: int =
         .agg(
             F.count(F.lit(1)).alias("qtd_despesas"),
             F.sum("valor_liquido").alias("total_gasto"),
-            F.avg("valor_liquido").alias("_media"),
         )
     )
     joined = per_deputy.join(mart.dim_deputado, per_deputy.id_deputado == F.col("id"))
@@ -50,7 +50,7 @@ def top_spenders(mart: LegislatureMart, as_of: dt.date = DEFAULT_AS_OF, k: int =
         F.col("sigla_uf").alias("uf"),
         F.col("qtd_despesas").cast("bigint"),
         F.col("total_gasto").cast("decimal(25,2)"),
-        round2(F.col("_media")).cast("decimal(19,2)").alias("valor_medio_despesa"),
+        rounded_ratio(F.col("total_gasto"), F.col("qtd_despesas")).cast("decimal(19,2)").alias("valor_medio_despesa"),
     )
     return out.orderBy(F.desc("total_gasto"), F.asc("id")).limit(k)
 
@@ -76,7 +76,7 @@ def category_share(mart: LegislatureMart, as_of: dt.date = DEFAULT_AS_OF) -> Dat
         "tipo_despesa",
         F.col("qtd_despesas").cast("bigint"),
         F.col("total_gasto").cast("decimal(25,2)"),
-        round2(F.try_divide(F.col("total_gasto") * 100, party_total)).cast("decimal(38,2)").alias("percentual_partido"),
+        rounded_ratio(F.col("total_gasto") * 100, party_total).alias("percentual_partido"),
     )
 
 
@@ -94,14 +94,13 @@ def top_suppliers(
         F.count_distinct("id_deputado").alias("qtd_deputados"),
         F.count(F.lit(1)).alias("qtd_despesas"),
         F.sum("valor_liquido").alias("total_recebido"),
-        F.avg("valor_liquido").alias("_media"),
     )
     out = grouped.filter(F.col("qtd_despesas") >= min_docs).select(
         "fornecedor",
         F.col("qtd_deputados").cast("bigint"),
         F.col("qtd_despesas").cast("bigint"),
         F.col("total_recebido").cast("decimal(25,2)"),
-        round2(F.col("_media")).cast("decimal(19,2)").alias("valor_medio"),
+        rounded_ratio(F.col("total_recebido"), F.col("qtd_despesas")).cast("decimal(19,2)").alias("valor_medio"),
     )
     return out.orderBy(F.desc("total_recebido"), F.asc("fornecedor")).limit(k)
 
@@ -190,8 +189,8 @@ def spend_by_region(mart: LegislatureMart, as_of: dt.date = DEFAULT_AS_OF) -> Da
         "uf",
         F.col("qtd_deputados").cast("bigint"),
         F.col("total_gasto").cast("decimal(25,2)"),
-        round2(F.col("total_gasto") / F.col("qtd_deputados")).cast("decimal(38,2)").alias("gasto_per_capita_deputado"),
-        round2(F.col("total_gasto") / F.col("n")).cast("decimal(19,2)").alias("gasto_medio_despesa"),
+        rounded_ratio(F.col("total_gasto"), F.col("qtd_deputados")).alias("gasto_per_capita_deputado"),
+        rounded_ratio(F.col("total_gasto"), F.col("n")).cast("decimal(19,2)").alias("gasto_medio_despesa"),
     )
 
 
@@ -203,15 +202,14 @@ def monthly_spend(mart: LegislatureMart, as_of: dt.date = DEFAULT_AS_OF, days: i
         F.count_distinct("id_deputado").alias("qtd_deputados_ativos"),
         F.count(F.lit(1)).alias("qtd_despesas"),
         F.sum("valor_liquido").alias("total_gasto"),
-        F.avg("valor_liquido").alias("_media"),
     )
     return grouped.select(
         "mes_ano",
         F.col("qtd_deputados_ativos").cast("bigint"),
         F.col("qtd_despesas").cast("bigint"),
         F.col("total_gasto").cast("decimal(25,2)"),
-        round2(F.col("_media")).cast("decimal(19,2)").alias("valor_medio"),
-        round2(F.col("total_gasto") / F.col("qtd_deputados_ativos")).cast("decimal(38,2)").alias("gasto_medio_por_deputado"),
+        rounded_ratio(F.col("total_gasto"), F.col("qtd_despesas")).cast("decimal(19,2)").alias("valor_medio"),
+        rounded_ratio(F.col("total_gasto"), F.col("qtd_deputados_ativos")).alias("gasto_medio_por_deputado"),
     )
 
 
@@ -244,7 +242,7 @@ def spend_by_party_state(mart: LegislatureMart, ano: int = 2024) -> DataFrame:
         "uf",
         F.col("qtd_deputados").cast("bigint"),
         F.col("total_despesas").cast("decimal(25,2)"),
-        round2(F.col("total_despesas") / F.col("n")).cast("decimal(19,2)").alias("media_despesa"),
+        rounded_ratio(F.col("total_despesas"), F.col("n")).cast("decimal(19,2)").alias("media_despesa"),
     )
 
 

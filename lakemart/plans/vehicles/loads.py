@@ -6,6 +6,8 @@ every append is keyed, so a run repeated after a crash adds nothing twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +31,13 @@ def model_year_batch(
     return brand_models(prices).join(brands, "id_marca", "left_semi")
 
 
-def run_model_year_batch(spark: SparkSession, prices: DataFrame, state_path: str, n: int = 5) -> DataFrame:
-    """One resumable step: read the cursor, take the next batch, record the outcome.
+def run_model_year_batch(
+    spark: SparkSession, prices: DataFrame, state_path: str, n: int = 5, store: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """One resumable step: read the cursor, take the next batch, ``store`` it, record the outcome.
 
-    Success stores the batch's last brand; an empty batch stores ``SEM_DADOS``. A caller
-    whose fetch fails stores the failure status with the batch's first brand instead.
+    Success stores the batch's last brand; an empty batch stores ``SEM_DADOS``. If ``store``
+    fails, the failure status is kept with the batch's first brand, where the next run resumes.
     """
     state = control.read_state(spark, state_path, MODEL_YEARS) or {}
     brands = next_key_batch(prices, "id_marca", state.get("mark_id"), state.get("status"), n)
@@ -42,6 +46,12 @@ def run_model_year_batch(spark: SparkSession, prices: DataFrame, state_path: str
     if edge["k"] == 0:
         control.write_state(spark, state_path, MODEL_YEARS, mark_id=state.get("mark_id"), status=control.NO_DATA, row_count=0)
     else:
+        try:
+            if store is not None:
+                store(batch)
+        except Exception:
+            control.write_state(spark, state_path, MODEL_YEARS, mark_id=edge["lo"], status=control.FAILED, row_count=0)
+            raise
         control.write_state(spark, state_path, MODEL_YEARS, mark_id=edge["hi"], status=control.SUCCESS, row_count=edge["k"])
     return batch
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemart.functions.numbers import rounded_ratio
 from lakemart.plans.vehicles.mart import VehiclesMart, price_value
 
 # Fuel by the suffix of the model-year code.
@@ -108,14 +109,14 @@ def price_by_fuel(mart: VehiclesMart) -> DataFrame:
     the model-year code."""
     grouped = mart.positive_prices.groupBy(fuel_of().alias("tipo_combustivel")).agg(
         F.count(F.lit(1)).alias("qtd_veiculos"),
-        F.avg("preco").alias("_media"),
+        F.sum("preco").alias("_total"),
         F.min("preco").alias("_lo"),
         F.max("preco").alias("_hi"),
     )
     return grouped.select(
         "tipo_combustivel",
         F.col("qtd_veiculos").cast("bigint"),
-        F.round("_media", 2).cast("decimal(16,2)").alias("preco_medio"),
+        rounded_ratio(F.col("_total"), F.col("qtd_veiculos")).cast("decimal(16,2)").alias("preco_medio"),
         F.col("_lo").cast("decimal(12,2)").alias("preco_minimo"),
         F.col("_hi").cast("decimal(12,2)").alias("preco_maximo"),
     )

@@ -3,9 +3,10 @@
 Parquet has no transactions, so every mode that rewrites rows it also reads (upsert,
 slice replacement, column update) first writes its full result to a staging folder
 next to the target, then replaces the target from the staging copy. A failure before
-the replace leaves the target untouched; the staging copy is removed by this code only
-after a successful replace, and only because this call created it. Publishing is not
-atomic across readers; one writer per table is assumed.
+the replace leaves the target untouched; after one during the replace, the next change of
+the table first finishes it from the staging copy. That copy is removed only after a
+successful replace, by the call that created it. Publishing is not atomic across readers;
+one writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -38,6 +39,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def exists_for_write(spark: SparkSession, path: str) -> bool:
+    """``exists``, after finishing a replacement of the table that was stopped halfway.
+
+    Every change of a table starts here. A finished staging copy that is still there holds the
+    table's whole new content; once published it is marked and left in place.
+    """
+    fs, staged = _jvm_fs(spark, f"{path.rstrip('/')}_staged")
+    for status in fs.listStatus(staged) if fs.exists(staged) else []:
+        copy = status.getPath().toString()
+        done, published = (_jvm_fs(spark, f"{copy}/{name}")[1] for name in ("_SUCCESS", "_PUBLISHED"))
+        if fs.exists(done) and not fs.exists(published):
+            overwrite(spark.read.parquet(copy), path)
+            fs.create(published).close()
+    return exists(spark, path)
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that this module created in the same call."""
     fs, hpath = _jvm_fs(spark, path)
@@ -90,15 +107,12 @@ def append_evolving(spark: SparkSession, df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def rewrite(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a table with a result computed from that same table, through a staged copy."""
-    staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    staged = spark.read.parquet(staging)
-    overwrite(staged, path, partition_by)
+def rewrite(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Replace a table with a result computed from that same table, through a staged copy
+    from which ``exists_for_write`` finishes the replacement if it is stopped."""
+    staging = f"{path.rstrip('/')}_staged/{uuid.uuid4().hex[:12]}"
+    df.write.parquet(staging)
+    overwrite(spark.read.parquet(staging), path)
     _remove_own(spark, staging)
 
 
@@ -106,7 +120,7 @@ def upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str
     """Keyed merge: matched rows take every source value (nulls included), new keys are
     inserted, nothing is deleted. Source keys must be unique and non-null."""
     keys = list(keys)
-    if not exists(spark, path):
+    if not exists_for_write(spark, path):
         overwrite(source, path)
         return
     target = read(spark, path)
@@ -125,7 +139,7 @@ def upsert_partitioned(
     """
     keys = list(keys)
     src = source.withColumn(part_col, part_value)
-    if not exists(spark, path):
+    if not exists_for_write(spark, path):
         overwrite(src, path, [part_col])
         return
     touched = src.select(part_col).distinct()
@@ -146,7 +160,7 @@ def insert_new(spark: SparkSession, path: str, source: DataFrame, keys: Sequence
     returned rows (read from that batch record) do not change once they are stored.
     """
     keys = list(keys)
-    if not exists(spark, path):
+    if not exists_for_write(spark, path):
         source.write.mode("append").parquet(path)
         return spark.read.parquet(path)
     fresh = source.join(read(spark, path).select(*keys), keys, "left_anti").select(*source.columns)
@@ -162,7 +176,7 @@ def replace_where(spark: SparkSession, path: str, source: DataFrame, predicate:
 
     Rows where the predicate is false or null are kept; an empty source empties the slice.
     """
-    if not exists(spark, path):
+    if not exists_for_write(spark, path):
         overwrite(source, path)
         return
     target = read(spark, path)
@@ -172,6 +186,7 @@ def replace_where(spark: SparkSession, path: str, source: DataFrame, predicate:
 
 def update_where(spark: SparkSession, path: str, predicate: Column, values: dict[str, Column]) -> None:
     """Set columns on the rows where ``predicate`` is true."""
+    exists_for_write(spark, path)
     target = read(spark, path)
     hit = F.coalesce(predicate, F.lit(False))
     cols = [F.when(hit, values[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c) for c in target.columns]
