@@ -28,8 +28,10 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, (decimal.Decimal, float)):
-        return round(float(v), 4)
+    if isinstance(v, decimal.Decimal):
+        return v
+    if isinstance(v, float):
+        return round(v, 4)
     if hasattr(v, "asDict"):
         return _norm(v.asDict())
     if isinstance(v, dt.datetime):
@@ -46,7 +48,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, "" if isinstance(x, (float, decimal.Decimal)) else str(type(x)), x if x is not None else 0) for x in row)
 
 
 def normalized(rows):
@@ -54,12 +56,13 @@ def normalized(rows):
 
 
 def assert_same(spark_cols, spark_rows, duck_cols, duck_rows, tol: float = 0.011):
+    """Equal columns and rows; decimals exactly, floating-point numbers within ``tol``."""
     assert list(spark_cols) == list(duck_cols), (spark_cols, duck_cols)
     a, b = normalized(spark_rows), normalized(duck_rows)
     assert len(a) == len(b), (len(a), len(b))
     for ra, rb in zip(a, b):
         for x, y in zip(ra, rb):
-            if isinstance(x, float) and isinstance(y, float):
-                assert abs(x - y) <= tol, (ra, rb)
+            if isinstance(x, float) and isinstance(y, (float, decimal.Decimal)) or isinstance(y, float) and isinstance(x, decimal.Decimal):
+                assert abs(float(x) - float(y)) <= tol, (ra, rb)
             else:
                 assert x == y, (ra, rb)
