@@ -44,10 +44,12 @@ def most_frequent(df: DataFrame, keys: Sequence[str], value: str, alias: str | N
     """Per key, the most frequent non-null ``value``; ties go to the smallest value.
 
     Strings compare by code point (Spark compares UTF-8 bytes). A key whose values are all
-    null gets null.
+    null gets null. Values are counted first, so a key with very many of them takes no more
+    memory than others.
     """
     keys = list(keys)
-    return df.groupBy(*keys).agg(F.mode(F.col(value), True).alias(alias or value))
+    counted = df.groupBy(*keys, F.col(value).alias("_value")).agg(F.count(value).alias("_n"))
+    return counted.groupBy(*keys).agg(F.min_by("_value", F.struct(-F.col("_n"), "_value")).alias(alias or value))
 
 
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:

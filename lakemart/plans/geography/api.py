@@ -30,6 +30,10 @@ def cleaned_municipios(spark: SparkSession, root: str) -> DataFrame:
     return mart(spark, root).cleaned_municipios
 
 
+def dim_municipio(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).dim_municipio
+
+
 def dim_estado(spark: SparkSession, root: str) -> DataFrame:
     return mart(spark, root).dim_estado
 

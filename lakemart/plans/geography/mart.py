@@ -65,6 +65,20 @@ def flatten_towns(current: DataFrame) -> DataFrame:
     )
 
 
+def dim_municipio(towns: DataFrame) -> DataFrame:
+    """Every flattened town with its ancestors in both regional divisions; unknown ones are null."""
+    levels = {
+        "microrregiao": "microrregiao", "mesorregiao": "mesorregiao", "regiao_imediata": "regiao_imediata",
+        "regiao_intermediaria": "regiao_intermediaria", "estado": "uf", "regiao": "regiao",
+    }
+    columns = [F.col("id").alias("id_municipio"), trim_spaces("nome").alias("nome_municipio")]
+    for level, stored in levels.items():
+        columns += [F.col(f"{stored}_id").alias(f"id_{level}"), trim_spaces(f"{stored}_nome").alias(f"nome_{level}")]
+        if level in ("estado", "regiao"):
+            columns.append(F.col(f"{stored}_sigla").alias(f"sigla_{level}"))
+    return towns.select(*columns)
+
+
 def dim_estado(current: DataFrame) -> DataFrame:
     """States named in either path of the current towns, each field its most frequent value."""
     micro = current.select(F.from_json("microrregiao", MICRO)["mesorregiao"]["UF"].alias("s"))
@@ -106,7 +120,8 @@ def clean_metro_areas(areas: DataFrame) -> DataFrame:
 
 def metro_bridge(areas: DataFrame) -> DataFrame:
     """One row per (metro area, listed member); null, empty or malformed lists give none."""
-    one = areas.dropDuplicates(["id"]).select("id", F.from_json("municipios", MEMBERS).alias("m"))
+    listed = F.when(F.col("municipios").rlike(r"^\s*\["), F.col("municipios"))  # a lone object is no list
+    one = areas.dropDuplicates(["id"]).select("id", F.from_json(listed, MEMBERS).alias("m"))
     members = one.select(F.col("id").alias("id_regiao_metropolitana"), F.explode("m").alias("e")).select(
         "id_regiao_metropolitana", F.col("e.id").alias("id_municipio"), F.col("e.nome").alias("nome_municipio")
     )
@@ -156,6 +171,10 @@ class GeographyMart:
     def cleaned_municipios(self) -> DataFrame:
         return flatten_towns(self.town_current)
 
+    @property
+    def dim_municipio(self) -> DataFrame:
+        return dim_municipio(self.cleaned_municipios)
+
     @property
     def dim_estado(self) -> DataFrame:
         return dim_estado(self.town_current)

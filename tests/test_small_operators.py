@@ -52,3 +52,19 @@ def test_fetch_details_decodes_and_separates_failures(spark):
     docs, dead = fetch_details(items, "url", seeded, "id BIGINT, name STRING, version_group STRUCT<name: STRING>")
     assert sorted((r.id, r.version_group.name) for r in docs.collect()) == [(1, "g"), (3, "g")]
     assert [r.url for r in dead.collect()] == ["/v/2/"]
+
+
+def test_metro_members_come_from_lists_only(spark):
+    from lakemart.plans.geography.mart import metro_bridge
+
+    rows = [(1, '[{"id": 7, "nome": "a"}]'), (2, '{"id": 7, "nome": "a"}'), (3, "[broken"), (4, None), (5, ' [{"id": 8, "nome": "b"}]')]
+    found = metro_bridge(spark.createDataFrame(rows, "id bigint, municipios string")).collect()
+    assert sorted(r[0] for r in found) == [1, 5]
+
+
+def test_most_frequent_value_with_ties_and_nulls(spark):
+    from lakemart.operators.dedupe import most_frequent
+
+    rows = [(1, "b"), (1, "a"), (1, None), (1, None), (1, None), (2, None), (None, "z"), (None, "z"), (None, "a")]
+    found = most_frequent(spark.createDataFrame(rows, "k int, v string"), ["k"], "v").collect()
+    assert {r.k: r.v for r in found} == {1: "a", 2: None, None: "z"}
