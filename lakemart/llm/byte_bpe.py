@@ -8,11 +8,13 @@ merged pair by pair, lowest rank first, with a heap over linked byte ranges.
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import DataFrame
@@ -21,6 +23,9 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField
 from lakemart.llm.columns import add_columns
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PRE_TOKENS = regex.compile(PATTERN).findall
+#: The pattern starts a new pre-token at every space before a character other than white space.
+WORD_START = re.compile(r" (?=\S)")
 MASK = (1 << 64) - 1
 
 
@@ -111,34 +116,44 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class Encoder(dict):
-    """Ids of pre-tokens as packed bytes, remembered up to a bounded number of them."""
+    """Ids of words with the space before them, as packed bytes. Words and the pre-tokens that
+    they consist of are worked out once and remembered, up to a bounded number of them."""
 
     MOST = 500_000
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
-        self.ranks, self.split = ranks, regex.compile(pattern).findall
-        self.whole = PerfectHash(list(ranks))
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, self.whole = ranks, PerfectHash(list(ranks))
         self.ids = [ranks[key] for key in self.whole.keys]
+        self.pieces: dict[str, bytes] = {}
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
+        self[word] = packed = self._pack(" " + word)
+        return packed
+
+    def _pack(self, text: str) -> bytes:
+        return b"".join([self.pieces.get(piece) or self._piece(piece) for piece in PRE_TOKENS(text)])
+
+    def _piece(self, piece: str) -> bytes:
         raw = piece.encode("utf-8", "surrogatepass")
         slot = self.whole.slot(raw)
         ids = [self.ids[slot]] if slot >= 0 else merge(raw, self.ranks)
-        self[piece] = packed = array("i", ids).tobytes()
+        self.pieces[piece] = packed = array("i", ids).tobytes()
         return packed
 
     def encode(self, text: str) -> np.ndarray:
         if len(self) > self.MOST:
             self.clear()
-        return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), np.int32)
+            self.pieces.clear()
+        first, *words = WORD_START.split(text)
+        return np.frombuffer(self._pack(first) + b"".join(map(self.__getitem__, words)), np.int32)
 
     def __reduce__(self):
-        return _restore, (self.ranks, self.split.__self__.pattern, self.whole, self.ids)
+        return _restore, (self.ranks, self.whole, self.ids)
 
 
-def _restore(ranks, pattern, whole, ids):
+def _restore(ranks, whole, ids):
     encoder = Encoder.__new__(Encoder)
-    encoder.ranks, encoder.split, encoder.whole, encoder.ids = ranks, regex.compile(pattern).findall, whole, ids
+    encoder.ranks, encoder.whole, encoder.ids, encoder.pieces = ranks, whole, ids, {}
     return encoder
 
 
@@ -163,10 +178,18 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> Data
     Bytes, because a cut sequence of ids may end inside a character. Null and empty ids give
     no bytes; an id outside the vocabulary fails the job.
     """
-    at, pieces = tokens.columns.index(ids), {rank: piece for piece, rank in ranks.items()}
+    at = tokens.columns.index(ids)
+    by_rank: list[bytes | None] = [None] * (max(ranks.values(), default=-1) + 1)
+    for piece, rank in ranks.items():
+        by_rank[rank] = piece
+    pieces = pa.array(by_rank, pa.binary())
 
     def compute(batch: pa.RecordBatch) -> list:
-        rows = (x.values.to_pylist() if x.is_valid else () for x in batch.column(at))
-        return [pa.array([b"".join(map(pieces.__getitem__, row)) for row in rows], pa.binary())]
+        column = batch.column(at)
+        found = pieces.take(column.flatten())
+        if found.null_count:
+            raise ValueError("an id is not in the vocabulary")
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(column), 0).to_pylist()])
+        return [pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found), b"")]
 
     return add_columns(tokens, [StructField("decoded", BinaryType())], compute)
