@@ -26,10 +26,10 @@ from lakemart.llm.columns import add_columns, stored
 
 CAPACITY = 2_048
 END_OF_TEXT = 0
-#: A word and the mark after it are tokenised apart, and case does not count. This holds for
-#: these letters, which lower-casing and normalising leave single letters.
-MARKS = ".,"
-WORD = re.compile(f"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{MARKS}]?)").fullmatch
+#: A word and the marks after it are tokenised apart, and case does not count. This holds for
+#: these letters, which lower-casing and normalising leave single letters, and for ASCII marks
+#: without the apostrophe, which may start an ending.
+WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 #: Pieces of one length that one task numbers.
 NUMBERED = 10_000
 
@@ -67,11 +67,11 @@ class Tokens(dict):
         for word, end in zip(words, ends.tolist(), strict=True):
             self[word] = packed[start:end]
             start = end
-        rest = ["", *MARKS, *new.difference(plain)]
+        rest = list({"", *(marks for _, marks in plain.values()), *new.difference(plain)}.difference(self))
         for chunk, encoded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self[chunk] = np.array(encoded.ids, "<u4").tobytes()
-        for chunk, (word, mark) in plain.items():
-            self[chunk] = self[word] + self[mark]
+        for chunk, (word, marks) in plain.items():
+            self[chunk] = self[word] + self[marks]
 
 
 def tokenise(documents: DataFrame, definition: str, text: str = "text") -> DataFrame:
