@@ -84,6 +84,10 @@ class CatalogueMart:
             self._items = crawl_items(self.pages)
         return self._items
 
+    def items_of(self, endpoint: str) -> DataFrame:
+        """Crawled items of one endpoint, reading only its pages."""
+        return crawl_items(self.pages.filter(F.col("endpoint") == endpoint))
+
     @property
     def page_dead_letters(self) -> DataFrame:
         return dead_letters(self.pages)
@@ -98,11 +102,11 @@ class CatalogueMart:
 
     @property
     def dim_ability(self) -> DataFrame:
-        return dim_ability(self.list_page_crawl)
+        return dim_ability(self.items_of("ability"))
 
     @property
     def dim_location_area(self) -> DataFrame:
-        return dim_location_area(self.list_page_crawl)
+        return dim_location_area(self.items_of("location-area"))
 
     @property
     def dim_nature(self) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.plans.geography import queries as q
-from lakemart.plans.geography.mart import GeographyMart
+from lakemart.plans.geography.mart import GeographyMart, clean_districts, clean_subdistricts, grouping_members
 from lakemart.session import Tables
 
 # Search text used by the lookup entry point when none is given.
@@ -34,6 +34,22 @@ def dim_municipio(spark: SparkSession, root: str) -> DataFrame:
     return mart(spark, root).dim_municipio
 
 
+def regional_levels(spark: SparkSession, root: str) -> DataFrame:
+    return mart(spark, root).regional_levels
+
+
+def cleaned_distritos(spark: SparkSession, root: str) -> DataFrame:
+    return clean_districts(Tables(spark, root).district_snapshots)
+
+
+def cleaned_subdistritos(spark: SparkSession, root: str) -> DataFrame:
+    return clean_subdistricts(Tables(spark, root).district_snapshots)
+
+
+def regional_grouping_members(spark: SparkSession, root: str) -> DataFrame:
+    return grouping_members(Tables(spark, root).regional_groupings)
+
+
 def dim_estado(spark: SparkSession, root: str) -> DataFrame:
     return mart(spark, root).dim_estado
 

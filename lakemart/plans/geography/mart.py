@@ -4,11 +4,12 @@ membership bridge."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions import trim_spaces
 from lakemart.operators.changes import current_view, version_log
+from lakemart.operators.dedupe import latest_per_key
 from lakemart.operators.quality import conform
 
 TOWN_SCHEMA = "id BIGINT, nome STRING, microrregiao STRING, regiao_imediata STRING, data_ingestao TIMESTAMP_NTZ"
@@ -22,6 +23,9 @@ MICRO = f"id BIGINT, nome STRING, mesorregiao STRUCT<id: BIGINT, nome: STRING, U
 IMMEDIATE = f"id BIGINT, nome STRING, `regiao-intermediaria` STRUCT<id: BIGINT, nome: STRING, UF: {STATE}>"
 STATE_FIELDS = f"id BIGINT, sigla STRING, nome STRING, regiao {REGION}"
 MEMBERS = "ARRAY<STRUCT<id: BIGINT, nome: STRING>>"
+TOWN = f"id BIGINT, nome STRING, microrregiao STRUCT<{MICRO}>, `regiao-imediata` STRUCT<{IMMEDIATE}>"
+DISTRICT = f"id BIGINT, nome STRING, municipio STRUCT<{TOWN}>"
+GROUP_MEMBERS = f"ARRAY<STRUCT<id: BIGINT, nome: STRING, UF: {STATE}>>"
 
 
 def town_version_log(towns: DataFrame) -> DataFrame:
@@ -79,6 +83,97 @@ def dim_municipio(towns: DataFrame) -> DataFrame:
     return towns.select(*columns)
 
 
+def regional_levels(current: DataFrame) -> DataFrame:
+    """The four levels between town and state, each unit once with its parent and state.
+
+    Where towns disagree on a unit, each column takes its most frequent value. The two lower
+    levels have a parent among the upper two.
+    """
+    parsed = current.select(
+        F.from_json("microrregiao", MICRO).alias("mi"), F.from_json("regiao_imediata", IMMEDIATE).alias("im")
+    )
+
+    def unit(level: str, own: Column, state: Column, parent: Column | None = None) -> Column:
+        return F.struct(
+            F.lit(level).alias("nivel"),
+            own["id"].alias("id"),
+            trim_spaces(own["nome"]).alias("nome"),
+            (F.lit(None).cast("bigint") if parent is None else parent["id"]).alias("id_superior"),
+            (F.lit(None).cast("string") if parent is None else trim_spaces(parent["nome"])).alias("nome_superior"),
+            state["id"].alias("id_estado"),
+            trim_spaces(state["nome"]).alias("nome_estado"),
+            trim_spaces(state["sigla"]).alias("sigla_estado"),
+        )
+
+    micro, immediate = F.col("mi"), F.col("im")
+    meso, intermediate = micro["mesorregiao"], immediate["regiao-intermediaria"]
+    units = F.array(
+        unit("mesorregiao", meso, meso["UF"]),
+        unit("microrregiao", micro, meso["UF"], meso),
+        unit("regiao_intermediaria", intermediate, intermediate["UF"]),
+        unit("regiao_imediata", immediate, intermediate["UF"], intermediate),
+    )
+    rows = parsed.select(F.explode(units).alias("u")).select("u.*").filter(F.col("id").isNotNull())
+    fields = [c for c in rows.columns if c not in ("nivel", "id")]
+    return rows.groupBy("nivel", "id").agg(*[F.mode(c, True).alias(c) for c in fields])
+
+
+def _named(name: str, unit: str) -> list[Column]:
+    return [F.col(f"{unit}.id").alias(f"id_{name}"), trim_spaces(f"{unit}.nome").alias(f"nome_{name}")]
+
+
+def _town_and_above(town: str) -> list[Column]:
+    """A parsed town object and all levels above it as columns; state and region come from the old division."""
+    micro, immediate = f"{town}.microrregiao", f"{town}.`regiao-imediata`"
+    state = f"{micro}.mesorregiao.UF"
+    return [
+        *_named("municipio", town),
+        *_named("microrregiao", micro),
+        *_named("mesorregiao", f"{micro}.mesorregiao"),
+        *_named("regiao_imediata", immediate),
+        *_named("regiao_intermediaria", f"{immediate}.`regiao-intermediaria`"),
+        *_named("estado", state),
+        trim_spaces(f"{state}.sigla").alias("sigla_estado"),
+        *_named("regiao", f"{state}.regiao"),
+        trim_spaces(f"{state}.regiao.sigla").alias("sigla_regiao"),
+    ]
+
+
+def _latest_units(snapshots: DataFrame, level: str) -> DataFrame:
+    return latest_per_key(snapshots.filter(F.col("nivel") == level), ["id"], "data_ingestao")
+
+
+def clean_districts(snapshots: DataFrame) -> DataFrame:
+    """Current districts with their town and all levels above it; one missing from later snapshots stays."""
+    parsed = _latest_units(snapshots, "distrito").select("id", "nome", F.from_json("municipio", TOWN).alias("t"))
+    return parsed.select(F.col("id").alias("id_distrito"), trim_spaces("nome").alias("nome_distrito"), *_town_and_above("t"))
+
+
+def clean_subdistricts(snapshots: DataFrame) -> DataFrame:
+    """Current sub-districts with their district, town and all levels above it."""
+    parsed = _latest_units(snapshots, "subdistrito").select("id", "nome", F.from_json("distrito", DISTRICT).alias("d"))
+    own = [F.col("id").alias("id_subdistrito"), trim_spaces("nome").alias("nome_subdistrito")]
+    return parsed.select(*own, *_named("distrito", "d"), *_town_and_above("d.municipio"))
+
+
+def grouping_members(groupings: DataFrame) -> DataFrame:
+    """Member towns of development regions and urban agglomerations, each with its own state and
+    region. A member listed twice counts once, as first listed; text that is no list gives none."""
+    listed = F.when(F.col("municipios").rlike(r"^\s*\["), F.col("municipios"))
+    one = groupings.dropDuplicates(["tipo", "id"]).select("tipo", "id", "nome", F.from_json(listed, GROUP_MEMBERS).alias("m"))
+    members = one.select("tipo", F.col("id").alias("id_grupo"), trim_spaces("nome").alias("nome_grupo"), F.posexplode("m"))
+    first = (
+        members.filter(F.col("col.id").isNotNull())
+        .groupBy("tipo", "id_grupo", F.col("col.id").alias("id_municipio"))
+        .agg(F.min_by(F.struct("nome_grupo", "col"), "pos").alias("f"))
+    )
+    return first.select(
+        "tipo", "id_grupo", "id_municipio", "f.nome_grupo", trim_spaces("f.col.nome").alias("nome_municipio"),
+        *_named("estado", "f.col.UF"), trim_spaces("f.col.UF.sigla").alias("sigla_estado"),
+        *_named("regiao", "f.col.UF.regiao"), trim_spaces("f.col.UF.regiao.sigla").alias("sigla_regiao"),
+    )
+
+
 def dim_estado(current: DataFrame) -> DataFrame:
     """States named in either path of the current towns, each field its most frequent value."""
     micro = current.select(F.from_json("microrregiao", MICRO)["mesorregiao"]["UF"].alias("s"))
@@ -175,6 +270,10 @@ class GeographyMart:
     def dim_municipio(self) -> DataFrame:
         return dim_municipio(self.cleaned_municipios)
 
+    @property
+    def regional_levels(self) -> DataFrame:
+        return regional_levels(self.town_current)
+
     @property
     def dim_estado(self) -> DataFrame:
         return dim_estado(self.town_current)

@@ -127,6 +127,12 @@ def deputies_incremental_load(spark: SparkSession, root: str, mark: int = 0) ->
     return loads.load_deputies(spark, Tables(spark, root).deputies, f"{folder}/raw_deputados", f"{folder}/controle", mark)
 
 
+def parties_incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Rows appended to a fresh bronze party table by its first load."""
+    folder = run_folder(spark, "parties_incremental_load")
+    return loads.load_parties(spark, Tables(spark, root).parties, f"{folder}/raw_partidos", f"{folder}/controle")
+
+
 def votes_incremental_load(
     spark: SparkSession, root: str, as_of: dt.date = q.DEFAULT_AS_OF, mark: dt.datetime | None = None
 ) -> DataFrame:

@@ -100,18 +100,20 @@ def load_votes(
 
 
 def replace_expense_months(spark: SparkSession, expenses: DataFrame, bronze: str, state: str) -> None:
-    """Replace every deputy-month present in the fetched rows by its newest load.
+    """Replace every deputy-month present in the fetched rows by its newest load, which may be
+    the stored one: an older load that arrives late changes nothing.
 
-    Stored rows of those deputy-months are dropped and the batch's newest slice appended,
-    through a staged rewrite; a rerun produces the same table. The month mark (first day
-    of the latest month loaded) is stored afterwards.
+    The table is replaced through a staged rewrite; a rerun produces the same table. The month
+    mark (first day of the latest month loaded) is stored afterwards.
     """
     batch = month_replaced_expenses(expenses)
     months = batch.select("id_deputado", "ano", "mes").distinct()
     if tables.exists_for_write(spark, bronze):
         stored = tables.read(spark, bronze)
-        kept = stored.join(months, ["id_deputado", "ano", "mes"], "left_anti").select(*stored.columns)
-        tables.rewrite(spark, kept.unionByName(batch), bronze)
+        month = ["id_deputado", "ano", "mes"]
+        kept = stored.join(months, month, "left_anti").select(*stored.columns)
+        touched = stored.join(months, month, "left_semi").select(*stored.columns)
+        tables.rewrite(spark, kept.unionByName(month_replaced_expenses(touched.unionByName(batch))), bronze)
     else:
         tables.overwrite(batch, bronze)
     latest = tables.read(spark, bronze).agg(F.max(F.struct("ano", "mes")).alias("m"), F.count(F.lit(1)).alias("n")).first()

@@ -1,9 +1,9 @@
 """Landed API pages: responses per page, failed pages, and list-page chains.
 
 A cursor-paged list is a linked list of pages (each names its ``next``). Instead of walking
-it one request at a time, the landed pages are linked by a join and chain membership is
-resolved with pointer doubling: every round replaces each page's pointer to an earlier page
-by that page's own pointer, so a chain of n pages resolves in about log2(n) joins.
+it one request at a time, the landed pages are linked by a join and walked forward from the
+chain starts by jumps that double in length every round, so a chain of n pages takes about
+log2(n) joins.
 """
 
 from __future__ import annotations
@@ -55,42 +55,30 @@ def dead_letters(pages: DataFrame) -> DataFrame:
     )
 
 
-def reached_list_pages(resp: DataFrame, max_rounds: int = 64) -> DataFrame:
+def reached_list_pages(resp: DataFrame) -> DataFrame:
     """List pages reached by following ``next`` from each chain start.
 
-    A start is a responded list page that no responded page of the same endpoint names as
-    ``next``; a page is reached when its chain back to a start is unbroken. Each round
-    replaces every page's pointer to an earlier page by that page's pointer (null once the
-    start is reached), so a page at distance d resolves in about log2(d) rounds. The pages
-    of a chain cover every distance up to its length, so a round that resolves no page
-    means only pages caught in a ``next`` cycle are left, and they are not reached. Each
-    round is checkpointed to cut lineage; only one count per round reaches the driver.
+    A start is a responded list page that no other responded page of the same endpoint names
+    as ``next``. Pages up to distance d are known after about log2(d) rounds: each round adds
+    the pages one jump away from the known ones, then doubles the jumps. A round that adds no
+    page ends the walk, also where a chain runs into a loop. Each round is checkpointed to cut
+    lineage; only one count per round reaches the driver.
     """
-    lists = resp.filter(F.col("doc.results").isNotNull()).select(
-        "endpoint", "url", F.col("doc.next").alias("next")
-    )
-    links = lists.filter(F.col("next").isNotNull()).select(
-        "endpoint", F.col("next").alias("url"), F.col("url").alias("pred")
-    )
-    preds = links.groupBy("endpoint", "url").agg(F.min("pred").alias("ptr"))
+    page = ["endpoint", "url"]
+    lists = resp.filter(F.col("doc.results").isNotNull()).select(*page, F.col("doc.next").alias("to"))
+    named = lists.filter("url != to").select("endpoint", F.col("to").alias("url"))
     checkpoint_root(resp.sparkSession)
-    state = lists.select("endpoint", "url").join(preds, ["endpoint", "url"], "left").checkpoint()
-    pending = state.filter(F.col("ptr").isNotNull()).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
-        hop = state.select("endpoint", F.col("url").alias("ptr"), F.col("ptr").alias("ptr2"))
-        state = (
-            state.join(hop, ["endpoint", "ptr"], "left")
-            .select("endpoint", "url", F.when(F.col("ptr").isNotNull(), F.col("ptr2")).alias("ptr"))
-            .checkpoint()
-        )
-        left = state.filter(F.col("ptr").isNotNull()).count()
-        if left == pending:
-            break
-        pending = left
-    reached = state.filter(F.col("ptr").isNull()).select("endpoint", "url")
-    return resp.join(reached, ["endpoint", "url"], "left_semi")
+    jumps = lists.join(lists.select("endpoint", F.col("url").alias("to")), ["endpoint", "to"], "left_semi").checkpoint()
+    reached = lists.select(*page).join(named, page, "left_anti").checkpoint()
+    before, known = 0, reached.count()
+    while known > before:
+        ahead = reached.join(jumps, page).select("endpoint", F.col("to").alias("url"))
+        reached = reached.union(ahead).distinct().checkpoint()
+        before, known = known, reached.count()
+        if known > before:
+            second = jumps.select("endpoint", F.col("url").alias("to"), F.col("to").alias("_end"))
+            jumps = jumps.join(second, ["endpoint", "to"]).select(*page, F.col("_end").alias("to")).checkpoint()
+    return resp.join(reached, page, "left_semi")
 
 
 def crawl_items(pages: DataFrame, marks: dict[str, int] | None = None) -> DataFrame:

@@ -100,3 +100,20 @@ def test_model_year_batch_that_fails_is_loaded_by_the_next_run(spark, scratch_di
     monkeypatch.setattr(tables, "insert_new", insert)
     load_model_years(spark, prices, scratch_dir, f"{scratch_dir}/c")
     assert sorted(r.id_marca for r in tables.read(spark, f"{scratch_dir}/raw_anos").collect()) == list(range(1, 8))
+
+
+def test_an_older_expense_load_that_arrives_late_changes_nothing(spark, data_dir, scratch_dir):
+    from lakemart.plans.legislature.api import expenses_month_replace
+    from lakemart.plans.legislature.loads import replace_expense_months
+    from lakemart.sinks import tables
+
+    root, bronze, state = f"{data_dir}/sf0.001", f"{scratch_dir}/expenses", f"{scratch_dir}/state"
+    expenses = spark.read.parquet(f"{root}/expenses.parquet")
+    newest = expenses.groupBy("id_deputado", "ano", "mes").agg({"data_ingestao": "max"}).toDF("id_deputado", "ano", "mes", "_at")
+    older = expenses.join(newest, ["id_deputado", "ano", "mes"]).where("data_ingestao < _at").select(*expenses.columns)
+    assert not older.isEmpty()
+    replace_expense_months(spark, expenses, bronze, state)
+    replace_expense_months(spark, older, bronze, state)
+    stored, expected = tables.read(spark, bronze), expenses_month_replace(spark, root)
+    assert stored.count() == expected.count()
+    assert stored.subtract(expected).isEmpty() and expected.subtract(stored).isEmpty()

@@ -1,5 +1,8 @@
+import datetime as dt
+import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakemart.sources.fetch import fetch_per_row, split_failures
@@ -85,3 +88,14 @@ def test_keyed_refresh_never_stores_a_key_twice(spark, scratch_dir):
     keyed_refresh(spark, src, schema, lambda df: df, target, ckpt, ["k"])
     keyed_refresh(spark, src, schema, lambda df: df, target, ckpt, ["k"])
     assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == [("a", "1"), ("b", "2"), ("c", "3")]
+
+
+@pytest.mark.parametrize("links", [{"z": "a2", "a2": "a1", "a1": "a2"}, {"a": "a"}, {"a": "b", "b": "missing"}])
+def test_crawl_returns_every_page_of_a_chain_that_loops_or_ends(spark, links):
+    """The pages are made up: each lists one item and names the next page."""
+    rows = [
+        ("ability", url, 200, 1, dt.datetime(2024, 1, 1), json.dumps({"next": to, "results": [{"name": url, "url": f"x/{i}/"}]}))
+        for i, (url, to) in enumerate(links.items())
+    ]
+    pages = spark.createDataFrame(rows, "endpoint string, url string, status long, attempt long, collected_at timestamp_ntz, body string")
+    assert sorted(r.name for r in crawl_items(pages).collect()) == sorted(links)
