@@ -95,6 +95,10 @@ def brand_range_backfill(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(target).select("id_marca", "id_modelo", F.col("run").cast("bigint"))
 
 
+def price_index(spark: SparkSession, root: str) -> DataFrame:
+    return q.price_index(mart(spark, root))
+
+
 def vehicles_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole vehicles job into a fresh warehouse folder; one row per written dataset."""
     from lakemart.plans.vehicles import job

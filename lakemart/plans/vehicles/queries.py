@@ -180,3 +180,33 @@ def most_priced_vehicle(mart: VehiclesMart) -> tuple[str, str, int] | None:
     )
     row = counts.orderBy(F.desc("count"), "_marca", "_modelo", "ano_modelo").first()
     return None if row is None else (row["_marca"], row["_modelo"], row["ano_modelo"])
+
+
+def price_index(mart: VehiclesMart) -> DataFrame:
+    """Market price index per period: 100 in the first, then moved by the geometric mean of the
+    price changes of vehicles priced in both the period and the one before.
+
+    A vehicle's previous price comes from a window over its own periods; the running index
+    is over one row per period.
+    """
+    prices = mart.fact_preco_fipe.filter(F.col("valor_fipe") > 0)
+    in_time = Window.orderBy("id_referencia")
+    periods = prices.select("id_referencia").distinct().withColumn("_before", F.lag("id_referencia").over(in_time))
+    own = Window.partitionBy("sk_veiculo").orderBy("id_referencia")
+    changes = prices.select(
+        "id_referencia",
+        F.lag("id_referencia").over(own).alias("_last"),
+        F.ln(F.col("valor_fipe").cast("double") / F.lag("valor_fipe").over(own).cast("double")).alias("_change"),
+    )
+    compared = changes.groupBy("id_referencia", "_last").agg(F.count("_change").alias("_n"), F.avg("_change").alias("_mean"))
+    both = periods.join(
+        compared.withColumnRenamed("_last", "_before"), ["id_referencia", "_before"], "left"
+    )
+    labels = mart.cleaned_referencias.select("id_referencia", "ano_mes_referencia")
+    return both.join(labels, "id_referencia", "left").select(
+        "id_referencia",
+        "ano_mes_referencia",
+        F.coalesce("_n", F.lit(0)).cast("long").alias("veiculos_comparados"),
+        F.exp("_mean").alias("variacao"),
+        (100 * F.exp(F.coalesce(F.sum("_mean").over(in_time), F.lit(0.0)))).alias("indice"),
+    )

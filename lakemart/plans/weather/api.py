@@ -87,6 +87,18 @@ def fetch_null_columns(spark: SparkSession, root: str) -> DataFrame:
     return q.fetch_null_columns(mart(spark, root).air)
 
 
+def forecast_issue_history(spark: SparkSession, root: str) -> DataFrame:
+    return q.forecast_issue_history(mart(spark, root))
+
+
+def forecast_lead_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return q.forecast_lead_accuracy(mart(spark, root))
+
+
+def daily_air_and_weather(spark: SparkSession, root: str) -> DataFrame:
+    return q.daily_air_and_weather(mart(spark, root))
+
+
 def weather_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole weather job into a fresh warehouse folder; one row per written dataset."""
     from lakemart.plans.weather import job

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.functions import month_label, region_of, southern_season
+from lakemart.functions import iso_date, month_label, region_of, southern_season, trim_spaces
 from lakemart.plans.weather.mart import WeatherMart
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
@@ -212,3 +212,52 @@ def fetch_null_columns(air: DataFrame) -> DataFrame:
     stack = ", ".join(f"'{c}', _n{i}" for i, c in enumerate(FETCH_CHECKED))
     long = counts.selectExpr(*fetch, "linhas", f"stack({len(FETCH_CHECKED)}, {stack}) as (coluna, _n)")
     return long.filter(F.col("_n") == 0).select(*fetch, "coluna", F.col("linhas").cast("bigint"))
+
+
+def forecast_issue_history(mart: WeatherMart) -> DataFrame:
+    """Every issued forecast with its lead time in days and its error against the observed
+    maximum temperature of that day, where there is one. Later issues replace nothing."""
+    issues = mart.forecasts.dropDuplicates(["latitude", "longitude", "time", "fetched_at"]).withColumn("_day", iso_date("time"))
+    observed = mart.cleaned_historical_weather.select(
+        "latitude", "longitude", F.col("time").alias("_day"), F.col("temperature_2m_max").alias("temperatura_max_observada")
+    )
+    return issues.join(observed, ["latitude", "longitude", "_day"], "left").select(
+        "latitude",
+        "longitude",
+        "time",
+        F.col("fetched_at").alias("emitida_em"),
+        trim_spaces("uf").alias("uf"),
+        trim_spaces("capital").alias("capital"),
+        F.datediff("_day", F.to_date("fetched_at")).alias("antecedencia_dias"),
+        F.col("temperature_2m_max").alias("temperatura_max_prevista"),
+        F.col("temperature_2m_min").alias("temperatura_min_prevista"),
+        F.col("precipitation_sum").alias("precipitacao_prevista"),
+        "temperatura_max_observada",
+        (F.col("temperature_2m_max") - F.col("temperatura_max_observada")).alias("erro"),
+    )
+
+
+def forecast_lead_accuracy(mart: WeatherMart) -> DataFrame:
+    """How far maximum-temperature forecasts were off, by days of lead time."""
+    errors = forecast_issue_history(mart).filter(F.col("erro").isNotNull() & F.col("antecedencia_dias").isNotNull())
+    return errors.groupBy("antecedencia_dias").agg(
+        F.count("*").alias("qtd_previsoes"),
+        F.avg(F.abs("erro")).alias("erro_absoluto_medio"),
+        F.avg("erro").alias("vies"),
+        F.sqrt(F.avg(F.col("erro") * F.col("erro"))).alias("raiz_erro_quadratico"),
+    )
+
+
+def daily_air_and_weather(mart: WeatherMart) -> DataFrame:
+    """Air quality per place and day beside that day's weather; hours are reduced before the join."""
+    air = mart.fact_qualidade_ar.groupBy("sk_localidade", F.to_date("data_hora").alias("data")).agg(
+        F.count("*").alias("horas"),
+        F.avg("pm2_5").alias("pm2_5_medio"),
+        F.avg("pm10").alias("pm10_medio"),
+        F.avg("ozonio").alias("ozonio_medio"),
+        F.max("aqi_eua").alias("aqi_eua_maximo"),
+    )
+    weather = mart.fact_clima_historico.select(
+        "sk_localidade", "data", "temperatura_media", "precipitacao_total", "velocidade_vento_max"
+    )
+    return air.join(weather, ["sk_localidade", "data"], "left")

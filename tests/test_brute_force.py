@@ -69,3 +69,23 @@ def test_breeding_pairs_match_all_pairs_top_k(spark):
 
     want = [(a[0], a[1], b[0], b[1], g, level(a[2], b[2])) for g, a, b in pairs[:50]]
     assert got == want
+
+
+def test_daily_air_beside_weather_matches_named_places(spark, data_dir):
+    """Place keys are hashes, so days are compared under their places' names."""
+    from lakemart.plans import oracle
+    from lakemart.plans.weather import api
+    from tests.compare import assert_same, duckdb_rows
+
+    root = f"{data_dir}/sf0.01"
+    places = api.dim_localidade(spark, root).select("sk_localidade", "capital", "uf")
+    found = api.daily_air_and_weather(spark, root).join(places, "sk_localidade").drop("sk_localidade")
+    base = oracle.domain_sql("weather")["cleaned_air_quality"].rsplit("SELECT", 1)[0]
+    cols, rows = duckdb_rows(root, base + """
+        SELECT a.*, w.temperature_2m_mean AS temperatura_media, w.precipitation_sum AS precipitacao_total,
+               w.wind_speed_10m_max AS velocidade_vento_max
+        FROM (SELECT capital, uf, time::DATE AS data, count(*) AS horas, avg(pm2_5) AS pm2_5_medio, avg(pm10) AS pm10_medio,
+                     avg(ozone) AS ozonio_medio, max(us_aqi) AS aqi_eua_maximo
+              FROM caq WHERE time IS NOT NULL GROUP BY ALL) a
+        LEFT JOIN chw w ON a.capital = w.capital AND a.uf = w.uf AND a.data = w.time""")
+    assert_same(cols, found.select(*cols).collect(), cols, rows)

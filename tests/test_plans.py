@@ -19,7 +19,7 @@ EAGER = {
 }
 # Windows without a partition key, each over an already aggregated result of a few rows,
 # and global aggregates whose single final task merges one partial row per map task.
-SINGLE_PARTITION_ALLOWED = {"municipality_density", "snapshot_load_summary", "expense_quality_report"}
+SINGLE_PARTITION_ALLOWED = {"municipality_density", "snapshot_load_summary", "expense_quality_report", "price_index"}
 
 
 def pure_queries():
