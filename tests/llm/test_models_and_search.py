@@ -1,6 +1,7 @@
 """Page text, sharding, classifier, byte encoding, vector search and packing against plain versions."""
 
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -204,3 +205,19 @@ def test_packing_plan_places_every_piece_without_overlap(counts):
             end += length
         assert end <= 60
     assert sorted(used) == list(range(len(used)))
+
+
+def test_remembered_words_split_as_the_whole_text_does():
+    """Texts are drawn from white space, marks and letters that meet at word starts."""
+    folder = os.environ["TOKENIZER_DIR"]
+    ranks = byte_bpe.read_ranks(f"{folder}/byte_bpe_multi_50k.tiktoken")
+    encoder = byte_bpe.Encoder(ranks)
+    plain = tiktoken.Encoding("plain", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(f"{folder}/word_bpe_49k.json", encoding="utf-8") as file:
+        tokens = packing.Tokens(file.read())
+    parts = [" ", "  ", "\n", " \n", "\t", "\x1c", "\xa0", "a", "Word", "é", "日本", "'s", "1", "²", "!", "_", "$$$", "<|endoftext|>"]
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 8))) for _ in range(5000)]
+    assert [encoder.encode(t).tolist() for t in texts] == [plain.encode_ordinary(t) for t in texts]
+    whole = tokens.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tokens.encode(texts)] == [t.ids for t in whole]
