@@ -1,15 +1,17 @@
 """Main text of web pages by scoring the element tree.
 
 Paragraphs pass points for their length and commas to the elements around them, the nearest
-getting most. An element's points are discounted by the share of its text that is links. The
-best element and those of its siblings that also hold prose are kept; menus, page headers,
-footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out.
+getting most. An element's points are discounted by the share of its text that is links. If the
+best element lies in an article or main element, that one is kept whole, with the page's other
+articles and the prose beside it. On other pages all is kept that is not mostly links. Menus, page
+headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -68,15 +70,10 @@ class Element:
         self.points = 25.0 if name in ("article", "main") or named and CONTENT_NAMES.search(named) else 0.0
         self.chars = self.linked = 0
 
-    def within(self, other: Element) -> bool:
+    def path(self):
+        """The element and those around it, innermost first."""
         e = self
-        while e is not None and e is not other:
-            e = e.parent
-        return e is other
-
-    def path_to(self, top: Element | None):
-        e = self
-        while e is not None and e is not top:
+        while e is not None:
             yield e
             e = e.parent
 
@@ -149,31 +146,42 @@ def main_text(page: str | None) -> str:
     if not blocks:
         return ""
     for element, text, linked in blocks:
-        for e in element.path_to(None):
+        for e in element.path():
             e.chars += len(text)
             e.linked += linked
         if len(text) >= MIN_PARAGRAPH and element.name != "form":
             points = 1 + text.count(",") + min(len(text) // 100, 3)
             holder = element.parent if element.name in PARAGRAPHS and element.parent else element
-            for level, e in enumerate(holder.path_to(None)):
+            for level, e in enumerate(holder.path()):
                 e.points += points / (1, 2)[level] if level < 2 else points / (3 * level)
-    holders = {id(e): e for b in blocks for e in b[0].path_to(None) if e.name not in PARAGRAPHS}
+    holders = {id(e): e for b in blocks for e in b[0].path() if e.name not in PARAGRAPHS}
     best = max(holders.values(), key=Element.score, default=root)
-    least = max(SIBLING_LEAST, SIBLING_SHARE * best.score())
-    siblings = {id(e) for e in holders.values() if e.parent is best.parent and (e is best or e.score() >= least)}
+    around_best = {id(e) for e in best.path()}
+    article = next((e for e in reversed([*best.path()]) if e.name in ("article", "main")), None)
+    whole = article or best
+    around = {id(e) for e in whole.path()}
+    least = max(SIBLING_LEAST, SIBLING_SHARE * whole.score())
+
+    def beside(path: list[Element], near: bool, block: tuple[Element, str, int]) -> bool:
+        """Whether to keep a block outside ``whole``; ``path`` leads up to an element around both."""
+        element, text, linked = block
+        part, links = (path[-1].chars, path[-1].linked) if path else (len(text), linked)
+        if links <= part / 2 and (article is None or any(e.name in ("article", "main") for e in path)):
+            return True
+        if not path or not near:
+            return False
+        prose = element.name in PARAGRAPHS and linked < len(text) / 4 and (len(text) > 80 or element.name in ("h1", "h2"))
+        return path[-1].name not in PARAGRAPHS and path[-1].score() >= least or len(path) == 1 and prose
 
     kept = []
-    for element, text, linked in blocks:
-        path = list(element.path_to(best.parent))
-        if not element.within(best):
-            prose = element.name in PARAGRAPHS and linked < len(text) / 4 and (len(text) > 80 or element.name in ("h1", "h2"))
-            beside = bool(path) and path[-1].parent is best.parent and (id(path[-1]) in siblings or len(path) == 1 and prose)
-            if not beside:
-                continue
-        inside = path[:-1] if path and path[-1] is best else path
-        if any(e.name == "form" or e.name in ("ul", "ol") and e.linked > 0.8 * e.chars for e in inside):
+    for block in blocks:
+        path = list(takewhile(lambda e: id(e) not in around, block[0].path()))
+        shared = path[-1].parent if path else block[0]
+        if shared is not whole and not beside(path, shared is whole.parent, block):
+            continue
+        if any(e.name == "form" or e.name in ("ul", "ol") and e.linked > 0.8 * e.chars for e in path if id(e) not in around_best):
             continue
-        kept.append(text)
+        kept.append(block[1])
     return "\n".join(kept)
 
 

@@ -56,6 +56,19 @@ def test_page_text_is_the_article_alone():
     ]
 
 
+def test_short_sections_beside_a_long_one_are_kept():
+    # Made-up paragraphs, long enough for the most points.
+    long = [f"Paragraph {i}, " + "with commas, and words, " * 15 for i in range(12)]
+    parts = ["".join(f"<p>{x}</p>" for x in long), "<p>One, two, three, and a few more words.</p>", "<h2>End</h2><p>Short.</p>"]
+    text = [" ".join(x.split()) for x in long] + ["One, two, three, and a few more words.", "End", "Short."]
+    menu = '<div><a href="/">Home</a> | <a href="/a">All about us and our pages</a></div>'
+    sections = "".join(f"<section>{x}</section>" for x in parts)
+    nested = "".join(f"<div><div>{x}</div></div>" for x in parts)
+    articles = "".join(f"<article>{x}</article>" for x in parts)
+    for body in (f"<article>{sections}</article>", f"<main><div>{nested}</div></main>", sections, f"<div>{nested}</div>", articles):
+        assert main_text(f"<body>{menu}{body}{menu}</body>").split("\n") == text, body[:30]
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<p>", "<", "no markup & no end", "<div>" * 2_000 + "deep text", "</p></div><p>stray ends", PAGE[:700]]
     rows = [(i, page, "clash") for i, page in enumerate(pages)]
