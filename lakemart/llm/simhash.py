@@ -80,8 +80,9 @@ def close_pairs(distinct: DataFrame, distance: int = DISTANCE, segments: int = S
 def near_duplicates(
     documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, distance: int = DISTANCE
 ) -> DataFrame:
-    """(``key``, ``content``, ``bits``, ``component``): the smallest key that each document reaches
-    through links of at most ``distance`` differing bits, its own included.
+    """(``key``, ``content``, ``bits``, ``root``, ``component``): the smallest key that each document
+    reaches through links of at most ``distance`` differing bits, its own included. ``root`` is the
+    smallest fingerprint so reached; it tells groups apart that share a key.
 
     A null text counts as empty; texts without words share fingerprint 0 and so are linked
     like any others. Repeated rows give repeated results; rows without a key get a component
@@ -93,8 +94,8 @@ def near_duplicates(
     groups = connected_components(close_pairs(distinct.select("bits"), distance)).withColumnRenamed("node", "bits")
     rooted = stored(distinct.join(groups, "bits", "left").withColumn("root", F.coalesce("root", "bits")))
     components = rooted.groupBy("root").agg(F.min("least").alias("component"))
-    return prints.join(rooted.join(components, "root").select("bits", "component"), "bits").select(
-        "key", "content", "bits", "component"
+    return prints.join(rooted.join(components, "root").select("bits", "root", "component"), "bits").select(
+        "key", "content", "bits", "root", "component"
     )
 
 
@@ -106,9 +107,7 @@ def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "tex
     """
     found = near_duplicates(documents, key, text, **how)
     place = F.struct(F.col("key").isNull().alias("none"), "key", "content")
-    # Documents without any key in reach are grouped by fingerprint.
-    group = [F.col("component"), F.when(F.col("component").isNull(), F.col("bits")).alias("bits")]
-    chosen = found.groupBy(*group).agg(F.min(place).alias("chosen")).select("chosen.key", "chosen.content")
+    chosen = found.groupBy("root").agg(F.min(place).alias("chosen")).select("chosen.key", "chosen.content")
     kept = documents.withColumn("_content", content_hash(text)).join(
         chosen, F.col(key).eqNullSafe(F.col("key")) & (F.col("_content") == F.col("content")), "left_semi"
     )

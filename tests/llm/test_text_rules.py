@@ -143,6 +143,13 @@ def test_near_duplicates_of_odd_rows(spark, odd):
     assert Counter(r.text for r in kept.collect())["one"] == 1
 
 
+def test_unrelated_texts_under_one_key_all_stay(spark):
+    texts = [" ".join(f"{topic}{i}" for i in range(50)) for topic in ("river", "stone", "cloud", "grass")]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[2]), (2, texts[1]), (None, texts[3]), (None, texts[0]), (3, texts[3])]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(1, t) for t in texts[:3]] + [(3, texts[3])])
+
+
 def test_close_pairs_at_every_distance(spark):
     base = 0x0123456789ABCDEF
     near = [base ^ sum(1 << b for b in bits) for bits in [(), (0,), (31, 32), (0, 40, 63), (1, 2, 3, 4), (5, 36, 37, 60)]]
