@@ -2,7 +2,7 @@
 
 The hash of every three consecutive lines is looked up across the whole corpus. The first
 place where a window occurs keeps its lines; at every later place its lines go, and windows
-that overlap remove their union.
+that overlap remove their union. A text of one or two lines is a single window.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ WINDOW = 3
 
 
 def line_windows(text: Column) -> Column:
-    """Array of (``hash``, ``check``, ``first``, ``last``) over a text's windows of three lines.
+    """Array of (``hash``, ``check``, ``first``, ``last``) over a text's windows of three lines, or
+    over its single window of fewer.
 
     Lines of white space alone are skipped over; line numbers count all lines from 0. The
     second hash makes it safe to compare windows across a very large corpus.
@@ -31,10 +32,10 @@ def line_windows(text: Column) -> Column:
                 F.xxhash64(*three).alias("hash"),
                 F.hash(*three).alias("check"),
                 F.get(own, i)["at"].alias("first"),
-                F.get(own, i + WINDOW - 1)["at"].alias("last"),
+                F.get(own, F.least(i + WINDOW, F.size(own)) - 1)["at"].alias("last"),
             )
 
-        starts = F.when(F.size(own) >= WINDOW, F.sequence(F.lit(0), F.size(own) - WINDOW))
+        starts = F.when(F.size(own) > 0, F.sequence(F.lit(0), F.greatest(F.size(own) - WINDOW, F.lit(0))))
         return F.transform(starts, window)
 
     return let(lines, windows)
@@ -61,8 +62,8 @@ def drop_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str
 
     Order is by ``key``, then place in the text, so the document with the smallest key keeps a
     shared passage; rows without a key come last. A passage repeated inside one document keeps
-    its first place. Texts under three lines (blank ones not counted) stay as they are, and a
-    null text stays null. Rows equal in key and text are one document and get the same result.
+    its first place. A text under three lines (blank ones not counted) is cut only as a whole,
+    if an earlier text has the same lines and no others. A null text stays null. Rows equal in key and text are one document and get the same result.
     No document is dropped, though its text may become empty.
 
     Only hashes and line numbers are shuffled to find the windows. The count and first place

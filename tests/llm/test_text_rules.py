@@ -77,10 +77,10 @@ def plain_line_dedup(documents):
         lines = text.split("\n")
         own = [i for i, x in enumerate(lines) if WORD.search(x)]
         gone = set()
-        for a, b, c in zip(own, own[1:], own[2:]):
-            window = tuple(lines[i].strip(" ") for i in (a, b, c))
+        for places in [own[i : i + 3] for i in range(max(len(own) - 2, min(len(own), 1)))]:
+            window = tuple(lines[i].strip(" ") for i in places)
             if window in seen:
-                gone |= set(range(a, c + 1))
+                gone |= set(range(places[0], places[-1] + 1))
             seen.add(window)
         out[key] = ("\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone))
     return out
@@ -96,6 +96,13 @@ def test_line_dedup_equals_a_plain_scan_in_order(spark, data_dir):
     assert found[10_001] == ("own start\nown end", 6)
 
 
+def test_line_dedup_cuts_copies_of_short_texts(spark):
+    texts = ["only line", "first\n\nsecond", "only line", "\nfirst\n \nsecond\n", "second", "only line\nfirst\nsecond", "", ""]
+    found = drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    cut = {r.doc_id: (r.text, r.n_removed_lines) for r in found.collect()}
+    assert cut == {i: (text, 0) for i, text in enumerate(texts)} | {2: ("", 1), 3: ("\n", 3)}
+
+
 def test_line_dedup_of_odd_rows(spark, odd):
     result = drop_repeated_passages(odd)
     assert result.columns == [*odd.columns, "n_removed_lines"]
