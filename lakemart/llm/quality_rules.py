@@ -65,7 +65,7 @@ RULES = (
     Rule("mean_word_chars", 3, 12),
     Rule("symbols_per_word", most=0.1),
     Rule("stop_word_share", least=0.02),
-    Rule("duplicate_line_share", most=0.3),
+    Rule("duplicate_line_share", most=0.5),  # one repeated line never fails a short text
     Rule("upper_case_word_share", most=0.3),
     Rule("exclamations_per_word", most=0.2),
 )

@@ -71,6 +71,14 @@ def test_quality_rules_keep_prose_and_reject_symbols(spark):
     assert [r.doc_id for r in kept.collect()] == [1]
 
 
+def test_one_repeated_line_does_not_fail_a_short_text(spark):
+    line = "the end of the part"
+    body = " ".join(f"the house{i} of wood{i}" for i in range(20))
+    rows = [(1, f"{line}\n{body}\n{line}"), (2, "\n".join([body, *[line] * 4]))]
+    kept = judge_quality(spark.createDataFrame(rows, "doc_id long, text string")).where("kept")
+    assert [r.doc_id for r in kept.collect()] == [1]
+
+
 def plain_line_dedup(documents):
     seen, out = set(), {}
     for key, text in sorted(documents.items()):
