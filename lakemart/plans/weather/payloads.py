@@ -42,7 +42,9 @@ def load_daily_payloads(
     (latitude, longitude, time) into the month-partitioned bronze table.
 
     Decoding reads the landed copy, never the fetch itself, so a re-executed task cannot
-    fetch twice into the table. Returns the decoded rows of this load.
+    fetch twice into the table. ``prepare`` may add columns and rows to the requests; with a
+    column ``fetched_at``, as for recorded responses, that is their collection time. Where
+    several responses hold a day, the newest one counts. Returns the decoded rows of this load.
     """
     from lakemart.plans.weather.job import MONTH
     from lakemart.plans.weather.mart import SERIES_KEY, latest_fetch
@@ -58,8 +60,11 @@ def load_daily_payloads(
     requests = places.select("uf", "capital", "latitude", "longitude", url.alias("url"))
     if prepare is not None:
         requests = prepare(requests)
-    responses = fetch_per_row(requests, "url", transport, keep=["uf", "capital"], **options)
+    recorded = [c for c in requests.columns if c == "fetched_at"]
+    responses = fetch_per_row(requests, "url", transport, keep=["uf", "capital", *recorded], **options)
     ok, _dead = split_failures(responses)
+    if recorded:
+        ok = ok.withColumn("collected_at", F.col("fetched_at"))
     land_responses(ok.select("uf", "capital", "url", "status", "body", "collected_at"), landing)
     landed = spark.read.schema(
         "uf STRING, capital STRING, url STRING, status BIGINT, body STRING, collected_at TIMESTAMP_NTZ"
