@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,12 +42,15 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def add_columns(rows: DataFrame, fields: list[StructField], compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
+def add_columns(
+    rows: DataFrame, fields: list[StructField], compute: Callable[[pa.RecordBatch], list], drop: Sequence[str] = ()
+) -> DataFrame:
     """Add columns computed in Python from Arrow batches; a column of the same name is replaced.
 
-    ``compute`` gets a batch of all columns of ``rows`` and returns one array per field.
+    ``compute`` gets a batch of all columns of ``rows`` and returns one array per field. Columns
+    named in ``drop`` are read but not handed back.
     """
-    new = {f.name.lower() for f in fields}
+    new = {name.lower() for name in (*(f.name for f in fields), *drop)}
     kept = [i for i, f in enumerate(rows.schema.fields) if f.name.lower() not in new]
 
     def run(batches):

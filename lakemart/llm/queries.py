@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.llm import byte_bpe, classifier, packing
+from lakemart.llm import byte_bpe, classifier, filter_audit, minhash, packing
 from lakemart.llm.html_text import extract_text
 from lakemart.llm.line_dedup import drop_repeated_passages
 from lakemart.llm.quality_rules import judge_quality
@@ -102,3 +102,24 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_documents(
         spark, read_table(spark, root, "documents").select("doc_id", "text"), tokenizer_file("word_bpe_49k.json"), keep_ids=False
     )
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's number of distinct word pairs, the smallest id among the documents that share
+    most of them, and whether it is the one to keep."""
+    found = minhash.near_duplicates(read_table(spark, root, "documents"), shingle=2)
+    return found.select(
+        F.col("key").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), (F.col("key") == F.col("component")).alias("kept")
+    )
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from the documents of each language, step by step in every order.
+
+    The filters go by letters: A for short texts, B repetitive, C shouting, D symbols, E copies.
+    """
+    documents = read_table(spark, root, "documents").withColumn("lang", F.coalesce("lang", F.lit("")))
+    outcomes = filter_audit.count_outcomes(documents, read_table(spark, root, "labels"))
+    letters = dict(zip(filter_audit.CHECKS, "ABCDE"))
+    found = filter_audit.audit(outcomes.withColumnsRenamed(letters), list("ABCDE"), "part", losses=["good", "toxic"])
+    return found.withColumn("filter_order", F.array_join("filter_order", ""))
