@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from lakemart.session import checkpoint_root
+from lakemart.session import checkpoint_root, run_folder
 
 #: A word is a run of characters other than ASCII white space.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -42,6 +42,13 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """``stored``, as a compressed table of which later reads take only the columns they use."""
+    folder = run_folder(rows.sparkSession, "corpus")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def add_columns(
     rows: DataFrame, fields: list[StructField], compute: Callable[[pa.RecordBatch], list], drop: Sequence[str] = ()
 ) -> DataFrame:

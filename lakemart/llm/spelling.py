@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.llm.columns import stored, text_or_empty
+from lakemart.llm.columns import stored, text_or_empty, written
 
 SHORTEST, FEWEST, TIMES = 7, 2, 10
 #: Letters of the first 256 characters, the capitals A-Z as small ones; all others separate words.
@@ -76,7 +76,7 @@ def trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     through = words.select("*", F.explode(F.sequence(first, "length")).alias("p")).withColumn("node", node(F.col("p")))
     after = F.substring("s", F.col("p") + 1, F.lit(1))
     parting = through.groupBy("node").agg(F.min(after).alias("low"), F.max(after).alias("high")).where("low < high").select("node")
-    paths = stored(
+    paths = written(
         through.join(parting, "node").groupBy("backwards", "s", "length", "n").agg(F.sort_array(F.collect_list("p")).alias("stops"))
     )
     hops = F.transform("stops", lambda p, i: F.struct(p.alias("p"), F.coalesce(F.get("stops", i + 1), "length").alias("q")))
@@ -87,39 +87,53 @@ def trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
             node(F.col("p")).alias("node"),
             _between("s", F.col("p"), F.col("q")).alias("label"),
             node(F.col("q")).alias("child"),
+            "length",
             F.when(F.col("q") == F.col("length"), F.struct(F.col("s").alias("near"), F.col("n").alias("near_n"))).alias("ends"),
         )
         .groupBy("node", "label", "child")
-        .agg(F.max("ends").alias("ends"))
+        .agg(F.min("length").alias("least"), F.max("length").alias("most"), F.max("ends").alias("ends"))
     )
     middle = F.array_min(F.filter("stops", lambda p: p >= F.floor(F.col("length") / 2)))
     starts = paths.withColumn("p", middle).where("p is not null")
-    return edges, starts.select("backwards", "s", "n", "length", "p", node(F.col("p")).alias("node"), F.lit(0).alias("edits"))
+    rest = _between("s", F.col("p"), F.col("length"))
+    return edges, starts.select("backwards", "s", "n", node(F.col("p")).alias("node"), rest.alias("rest"), F.lit(0).alias("edits"))
 
 
 def neighbours(words: DataFrame) -> DataFrame:
     """(``word``, ``n``, ``near``, ``near_n``): all pairs of ``words`` (``word``, ``n``) that differ by exactly one
     inserted, deleted or replaced character, in both directions. Words are distinct and have at
-    least two characters."""
+    least two characters.
+
+    A state's position is kept as the ``rest`` of the word from there on. Besides following an edge
+    as it is, a state without an edit may take the edge's first letter for its own next one, or
+    for one that its word lacks. Edges that lead to no word of a fitting length are left out.
+    """
     edges, frontier = trie(words)
-    edges, frontier = stored(edges), stored(frontier)
-    state = ["backwards", "s", "n", "length"]
-    own = _between("s", F.col("p"), F.col("p") + F.length("label"))
-    rest, size = F.substring("label", F.lit(2), F.length("label")), F.length("label")
+    tail = F.substring("label", F.lit(2), F.length("label"))
+    edges = written(edges.select("*", tail.alias("tail")))
+    inner = edges.select("node").distinct()
+    size, length = F.length("label"), F.length("s")
+    parts = (F.col("edits") == 0) & ~F.col("rest").startswith(F.substring("label", 1, 1))
+    moves = {
+        "same": F.col("rest").startswith(F.col("label")),
+        "replaced": parts & F.substring("rest", F.lit(2), length).startswith(F.col("tail")) & (F.col("rest") != ""),
+        "inserted": parts & F.col("rest").startswith(F.col("tail")),
+    }
     found = []
     while not frontier.isEmpty():
-        # The edge is followed as it is, or one letter of it replaces the word's next or comes before it.
-        same = F.when(own == F.col("label"), F.struct((F.col("p") + size).alias("p"), F.col("edits")))
-        edited = F.lit(1).alias("edits")
-        free = (F.col("edits") == 0) & (F.substring(own, 1, 1) != F.substring("label", 1, 1))
-        replaced = F.when(
-            free & (F.length(own) == size) & (F.substring(own, F.lit(2), size) == rest), F.struct((F.col("p") + size).alias("p"), edited)
+        near = frontier.join(edges, "node").where((F.col("least") <= length + 1) & (F.col("most") >= length))
+        taken = F.array_compact(
+            F.array(
+                F.when(moves["same"], F.struct(size.alias("used"), F.col("edits").alias("now"))),
+                F.when(moves["replaced"], F.struct(size.alias("used"), F.lit(1).alias("now"))),
+                F.when(moves["inserted"], F.struct((size - 1).alias("used"), F.lit(1).alias("now"))),
+            )
         )
-        inserted = F.when(free & (_between("s", F.col("p"), F.col("p") + size - 1) == rest), F.struct((F.col("p") + size - 1).alias("p"), edited))
-        moves = F.inline(F.array_compact(F.array(same, replaced, inserted)))
-        reached = stored(frontier.join(edges, "node").select(*state, "child", "ends", moves))
-        found.append(reached.where("edits = 1 and p = length and ends is not null"))
-        frontier = reached.select(*state, "p", F.col("child").alias("node"), "edits").join(edges.select("node").distinct(), "node", "left_semi")
+        hits = near.where(moves["same"] | moves["replaced"] | moves["inserted"]).select("*", F.inline(taken))
+        left = F.substring("rest", F.col("used") + 1, length)
+        reached = written(hits.select("backwards", "s", "n", "child", "ends", left.alias("rest"), F.col("now").alias("edits")))
+        found.append(reached.where("edits = 1 and rest = '' and ends is not null"))
+        frontier = reached.select("backwards", "s", "n", F.col("child").alias("node"), "rest", "edits").join(inner, "node", "left_semi")
 
     def word(s: str) -> Column:
         return F.when(F.col("backwards"), F.reverse(s)).otherwise(F.col(s))
