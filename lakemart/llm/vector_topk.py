@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS, QUERIES = 65_536, 1_024
+#: Rows and queries of a block. Small inputs are cut finer, so that all cores have work.
+ROWS, QUERIES, FEWEST = 65_536, 65_536, 1_024
 
 
 def quantise(vector: str | Column, scale: int = 64) -> Column:
@@ -96,8 +98,11 @@ class SlicedBlock:
 
 
 def _matrix(column: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+    lengths = pc.list_value_length(column).to_numpy()
+    width = max(1, lengths.max()) if width is None else width
+    if (lengths == width).all():
+        return np.concatenate([chunk.flatten().to_numpy() for chunk in column.chunks]).reshape(-1, width)
     rows = column.to_pylist()
-    width = max(map(len, rows)) if width is None else width
     return np.array([(row + [0] * width)[:width] for row in rows], np.int64).reshape(len(rows), width)
 
 
@@ -110,13 +115,16 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame:
     length, missing components count as 0. Repeated queries are asked once; repeated candidates
     are separate rows.
 
-    Rows and queries are dealt into blocks of bounded size by a hash, and every pair of blocks
-    is one task's work that returns at most ``k`` rows per query.
+    Rows and queries are dealt into blocks of bounded size by a hash. Every pair of blocks is one
+    task's work: it builds the row block's index once, asks it all queries of the other, and
+    returns at most ``k`` rows per query.
     """
     usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
     queries = queries.where(usable).select("vec_id", "vector").dropDuplicates(["vec_id"])
     candidates = candidates.where(usable).select("vec_id", "vector")
-    n_rows, n_queries = candidates.count() // ROWS + 1, queries.count() // QUERIES + 1
+    n_rows, asked = candidates.count() // ROWS + 1, queries.count()
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_queries = max(asked // QUERIES, min(cores // n_rows, asked // FEWEST)) + 1
 
     def dealt(rows: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
         block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n))
@@ -126,12 +134,11 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame:
         found = []
         if left.num_rows and right.num_rows:
             vectors = _matrix(right["vector"])
-            if vectors.shape[1]:
-                block = SlicedBlock(right["vec_id"].to_numpy(), vectors)
-                weights = _matrix(left["vector"], vectors.shape[1])
-                for own, w in zip(left["vec_id"].to_pylist(), weights):
-                    ids, scores = block.top(w, k, own)
-                    found.append((np.full(len(ids), own), ids, scores))
+            block = SlicedBlock(right["vec_id"].to_numpy(), vectors)
+            weights = _matrix(left["vector"], vectors.shape[1])
+            for own, w in zip(left["vec_id"].to_pylist(), weights):
+                ids, scores = block.top(w, k, own)
+                found.append((np.full(len(ids), own), ids, scores))
         columns = map(np.concatenate, zip(*found)) if found else [np.empty(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
