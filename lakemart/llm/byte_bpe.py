@@ -117,17 +117,22 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 class Encoder(dict):
     """Ids of words with the space before them, as packed bytes. Words and the pre-tokens that
-    they consist of are worked out once and remembered, up to a bounded number of them."""
+    they consist of are worked out once and remembered, up to a bounded number of characters.
+    Long words and pre-tokens are not kept."""
 
-    MOST = 500_000
+    MOST, LONGEST = 12_000_000, 100
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.whole = ranks, PerfectHash(list(ranks))
         self.ids = [ranks[key] for key in self.whole.keys]
         self.pieces: dict[str, bytes] = {}
+        self.size = 0
 
     def __missing__(self, word: str) -> bytes:
-        self[word] = packed = self._pack(" " + word)
+        packed = self._pack(" " + word)
+        if len(word) <= self.LONGEST:
+            self[word] = packed
+            self.size += len(word)
         return packed
 
     def _pack(self, text: str) -> bytes:
@@ -137,13 +142,17 @@ class Encoder(dict):
         raw = piece.encode("utf-8", "surrogatepass")
         slot = self.whole.slot(raw)
         ids = [self.ids[slot]] if slot >= 0 else merge(raw, self.ranks)
-        self.pieces[piece] = packed = array("i", ids).tobytes()
+        packed = array("i", ids).tobytes()
+        if len(piece) <= self.LONGEST:
+            self.pieces[piece] = packed
+            self.size += len(piece)
         return packed
 
     def encode(self, text: str) -> np.ndarray:
-        if len(self) > self.MOST:
+        if self.size > self.MOST:
             self.clear()
             self.pieces.clear()
+            self.size = 0
         first, *words = WORD_START.split(text)
         return np.frombuffer(self._pack(first) + b"".join(map(self.__getitem__, words)), np.int32)
 
@@ -153,7 +162,7 @@ class Encoder(dict):
 
 def _restore(ranks, whole, ids):
     encoder = Encoder.__new__(Encoder)
-    encoder.ranks, encoder.whole, encoder.ids, encoder.pieces = ranks, whole, ids, {}
+    encoder.ranks, encoder.whole, encoder.ids, encoder.pieces, encoder.size = ranks, whole, ids, {}, 0
     return encoder
 
 
