@@ -107,8 +107,11 @@ def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "tex
     """
     found = near_duplicates(documents, key, text, **how)
     place = F.struct(F.col("key").isNull().alias("none"), "key", "content")
-    chosen = found.groupBy("root").agg(F.min(place).alias("chosen")).select("chosen.key", "chosen.content")
-    kept = documents.withColumn("_content", content_hash(text)).join(
-        chosen, F.col(key).eqNullSafe(F.col("key")) & (F.col("_content") == F.col("content")), "left_semi"
-    )
-    return kept.dropDuplicates([key, "_content"]).drop("_content")
+    own = "_own"
+    while any(c.lower().startswith(own) for c in documents.columns):
+        own += "_"
+    chosen = found.groupBy("root").agg(F.min(place).alias("chosen"))
+    chosen = chosen.select(F.col("chosen.key").alias(f"{own}_key"), F.col("chosen.content").alias(f"{own}_content"))
+    rows = documents.withColumn(own, content_hash(text))
+    same = F.col(key).eqNullSafe(F.col(f"{own}_key")) & (F.col(own) == F.col(f"{own}_content"))
+    return rows.join(chosen, same, "left_semi").dropDuplicates([key, own]).drop(own)
