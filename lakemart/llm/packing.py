@@ -13,7 +13,7 @@ import os
 import re
 from bisect import bisect_left, insort
 from collections import defaultdict
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +34,11 @@ WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 NUMBERED = 10_000
 
 
-class Tokens(dict):
+class Tokens:
     """Token ids of text chunks as packed bytes. Distinct chunks are tokenised once and
-    remembered, up to a bounded number of them."""
+    remembered, up to a bounded number of characters; long chunks are not kept."""
 
-    MOST = 600_000
+    MOST, LONGEST = 12_000_000, 100
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks share the machine already
@@ -47,31 +47,41 @@ class Tokens(dict):
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts. White space separates tokens, so chunks between spaces stand for themselves."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self) > self.MOST:
-            self.clear()
-        self._learn(set(chain.from_iterable(split)).difference(self))
-        return [b"".join(map(self.__getitem__, chunks)) for chunks in split]
+        if self.size > self.MOST:
+            self.known, self.size = {}, 0
+        before = len(self.known)
+        self._learn(set(chain.from_iterable(split)).difference(self.known))
+        ids = [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
+        for chunk in list(islice(reversed(self.known), len(self.known) - before)):
+            if len(chunk) > self.LONGEST:
+                del self.known[chunk]
+            else:
+                self.size += len(chunk)
+        return ids
 
     def _learn(self, new: set[str]) -> None:
         """Tokenise new chunks: plain words all in one text, which splits where a token ends a word."""
+        known = self.known
         plain = {chunk: (m[1].lower(), m[2]) for chunk in new if (m := WORD(chunk))}
-        words = list({word for word, _ in plain.values()}.difference(self, [""]))
+        words = list({word for word, _ in plain.values()}.difference(known, [""]))
         joined = [" ".join(words[i : i + 200]) for i in range(0, len(words), 200)]
         encoded = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
         ids = np.array([i for text in encoded for i in text.ids], "<u4")
         ends, packed, start = (np.flatnonzero(self.ends_word[ids]) + 1) * 4, ids.tobytes(), 0
         for word, end in zip(words, ends.tolist(), strict=True):
-            self[word] = packed[start:end]
+            known[word] = packed[start:end]
             start = end
-        rest = list({"", *(marks for _, marks in plain.values()), *new.difference(plain)}.difference(self))
+        rest = list({"", *(marks for _, marks in plain.values()), *new.difference(plain)}.difference(known))
         for chunk, encoded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self[chunk] = np.array(encoded.ids, "<u4").tobytes()
+            known[chunk] = np.array(encoded.ids, "<u4").tobytes()
         for chunk, (word, marks) in plain.items():
-            self[chunk] = self[word] + self[marks]
+            known[chunk] = known[word] + known[marks]
 
 
 def tokenise(documents: DataFrame, definition: str, text: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -69,6 +70,26 @@ def test_short_sections_beside_a_long_one_are_kept():
         assert main_text(f"<body>{menu}{body}{menu}</body>").split("\n") == text, body[:30]
 
 
+def test_names_of_an_articles_own_parts_do_not_remove_them():
+    # Made-up sections whose ids and classes come from their headings.
+    long = "<p>" + "A long paragraph, with commas, and words in it. " * 8 + "</p>"
+    body = f"""{long}<h2 id="related-work">Related work</h2><p>Others, too, have written much about this.</p>
+<section id="social-history"><h3 class="notice">Social history</h3><p>It is short.</p></section>
+<ul><li><a href="/1">First source</a></li><li><a href="/2">Second source</a></li></ul>
+<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p><div class="share-buttons">Share this</div>"""
+    want = ["Related work", "Others, too, have written much about this.", "Social history", "It is short."]
+    want += ["First source", "Second source", "So x=2 holds."]
+    assert main_text(f"<article>{body}</article><div>Buy now.</div>").split("\n")[1:] == want
+    loose = main_text(f"<div>Buy now.</div><div>{long}<p>And the end.</p></div><div>Buy now.</div><div class='main-nav'>{long}</div>")
+    assert loose.split("\n")[1:] == ["And the end."] and loose.startswith("A long")
+
+
+def test_deep_pages_take_time_in_proportion():
+    started = time.process_time()
+    assert main_text("<div>" * 100_000 + "deep text" + "</p></i></div>" * 100_000) == "deep text"
+    assert time.process_time() - started < 30
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<p>", "<", "no markup & no end", "<div>" * 2_000 + "deep text", "</p></div><p>stray ends", PAGE[:700]]
     rows = [(i, page, "clash") for i, page in enumerate(pages)]
@@ -234,3 +255,26 @@ def test_remembered_words_split_as_the_whole_text_does():
     assert [encoder.encode(t).tolist() for t in texts] == [plain.encode_ordinary(t) for t in texts]
     whole = tokens.tokenizer.encode_batch(texts, add_special_tokens=False)
     assert [np.frombuffer(ids, "<u4").tolist() for ids in tokens.encode(texts)] == [t.ids for t in whole]
+
+
+def test_memory_of_words_is_bounded(monkeypatch):
+    """Made-up texts without spaces and with ever new words leave little behind."""
+    folder = os.environ["TOKENIZER_DIR"]
+    ranks = byte_bpe.read_ranks(f"{folder}/byte_bpe_multi_50k.tiktoken")
+    encoder = byte_bpe.Encoder(ranks)
+    with open(f"{folder}/word_bpe_49k.json", encoding="utf-8") as file:
+        tokens = packing.Tokens(file.read())
+    monkeypatch.setattr(byte_bpe.Encoder, "MOST", 2_000)
+    monkeypatch.setattr(packing.Tokens, "MOST", 2_000)
+    plain = tiktoken.Encoding("plain", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for i in range(60):
+        text = "".join(f"日本{j}語" for j in range(40 * i, 40 * i + 40)) + f" word{i} " + "x" * 500
+        assert encoder.encode(text).tolist() == plain.encode_ordinary(text)
+        assert np.frombuffer(tokens.encode([text])[0], "<u4").tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
+        assert sum(map(len, (*encoder, *encoder.pieces))) < 4_000
+        assert sum(map(len, tokens.known)) < 4_000
+
+
+def test_vectors_without_components_score_nothing(spark):
+    rows = spark.createDataFrame([(1, []), (2, []), (3, [])], "vec_id long, vector array<long>")
+    assert sorted(map(tuple, vector_topk.top_k(rows.where("vec_id = 2"), rows).collect())) == [(2, 1, 1, 0), (2, 2, 3, 0)]

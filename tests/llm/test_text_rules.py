@@ -158,6 +158,13 @@ def test_near_duplicates_of_odd_rows(spark, odd):
     assert Counter(r.text for r in kept.collect())["one"] == 1
 
 
+def test_columns_named_like_those_of_the_search_stay(spark):
+    text = "a made up text with enough words in it for a few shingles"
+    rows = [(i, text, i, "k", "r", "own") for i in (4, 2, 3)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, content long, key string, root string, _own string")
+    assert [tuple(r) for r in simhash.keep_one_of_each(frame).collect()] == [(2, text, 2, "k", "r", "own")]
+
+
 def test_unrelated_texts_under_one_key_all_stay(spark):
     texts = [" ".join(f"{topic}{i}" for i in range(50)) for topic in ("river", "stone", "cloud", "grass")]
     rows = [(1, texts[0]), (1, texts[1]), (1, texts[2]), (2, texts[1]), (None, texts[3]), (None, texts[0]), (3, texts[3])]
