@@ -161,3 +161,24 @@ def supplier_concentration(spark: SparkSession, root: str) -> DataFrame:
 
 def votes_by_bill_type(spark: SparkSession, root: str) -> DataFrame:
     return q.votes_by_bill_type(mart(spark, root))
+
+
+def dim_deputado_historico(spark: SparkSession, root: str) -> DataFrame:
+    """Load the deputies into a new stored history and read it back."""
+    path = f"{run_folder(spark, 'dim_deputado_historico')}/dim_deputado_historico"
+    loads.load_deputy_history(spark, Tables(spark, root).deputies, path)
+    return spark.read.parquet(path)
+
+
+def spend_by_party_held(spark: SparkSession, root: str) -> DataFrame:
+    return q.spend_by_party_held(mart(spark, root))
+
+
+def expense_load_control(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 1, 31)) -> DataFrame:
+    """Record what a logged expense load lost, and list what the run on ``as_of`` has to ask."""
+    from lakemart.plans.legislature.outcomes import next_requests, record_outcomes
+
+    raw, folder = Tables(spark, root), run_folder(spark, "expense_load_control")
+    dead, state = f"{folder}/dead_letters", f"{folder}/controle"
+    record_outcomes(spark, raw.expense_requests, dead, state)
+    return next_requests(spark, raw.deputies, raw.expense_requests, dead, state, as_of)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.operators.payloads import fill_defaults, stamp, unwrap_records
+from lakemart.plans.legislature.loads import EXPENSE_MONTH, expense_month
 from lakemart.plans.legislature.mart import EXPENSE_SCHEMA
 from lakemart.sinks import control, tables
 from lakemart.sources.fetch import Transport, fetch_per_row, numbered_pages, split_failures
@@ -115,7 +116,8 @@ def load_expense_months(
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     **options,
 ) -> DataFrame:
-    """Fetch every deputy-month of the work list and replace its slice of the bronze table.
+    """Fetch every deputy-month of the work list and replace its slice of the bronze table, of which
+    only the months asked for are rewritten. A deputy-month that has no expenses any more is emptied.
 
     Months with a failed page keep their stored rows; their failed responses are appended
     to the dead-letter table. Returns the rows loaded by this run.
@@ -128,12 +130,12 @@ def load_expense_months(
     staging = f"{bronze.rstrip('/')}_batches/{at.strftime('%Y%m%dT%H%M%S')}"
     tables.overwrite(loaded, staging)
     batch = spark.read.parquet(staging)
+    rows = batch.withColumn(EXPENSE_MONTH, expense_month())
+    months = [r[0] for r in complete.select(expense_month()).distinct().collect()]
     if tables.exists_for_write(spark, bronze):
-        stored = tables.read(spark, bronze)
-        kept = stored.join(complete, MONTH, "left_anti").select(*stored.columns)
-        tables.rewrite(spark, kept.unionByName(batch), bronze)
-    else:
-        tables.overwrite(batch, bronze)
+        stored = tables.read(spark, bronze).filter(F.col(EXPENSE_MONTH).isin(months))
+        rows = stored.join(complete, MONTH, "left_anti").unionByName(rows)
+    tables.replace_partitions(spark, bronze, rows, EXPENSE_MONTH, months)
     tables.append(dead, dead_letters)
     first_failed = failed_months.agg(F.min(F.struct("ano", "mes")).alias("m")).first()["m"]
     last_done = complete.agg(F.max(F.struct("ano", "mes")).alias("m")).first()["m"]

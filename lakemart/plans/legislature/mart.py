@@ -19,6 +19,7 @@ from lakemart.functions import (
     surrogate_key,
 )
 from lakemart.operators.dedupe import latest_per_key, latest_slice, most_frequent
+from lakemart.operators.history import validity_periods
 from lakemart.operators.quality import conform, violation_counts
 
 EXPENSE_SCHEMA = (
@@ -209,6 +210,24 @@ def dim_deputado(cleaned_deputies: DataFrame) -> DataFrame:
     return current.select(deputy_key().alias("sk_deputado"), *cols[:-1])
 
 
+#: What a deputy's history follows.
+DEPUTY_CONTENT = ["nome", "sigla_partido", "sigla_uf"]
+
+
+def deputy_states(deputies: DataFrame) -> DataFrame:
+    """Each load's name, party and state of a deputy, without spaces and tabs around them."""
+    bare = lambda c: F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    named = deputies.filter(F.col("id").isNotNull() & F.col("nome").isNotNull())
+    return named.select(
+        "id", "data_ingestao", bare("nome").alias("nome"), *[F.upper(bare(c)).alias(c) for c in ("sigla_partido", "sigla_uf")]
+    )
+
+
+def dim_deputado_historico(deputies: DataFrame) -> DataFrame:
+    """Deputies with history: one row per period in which name, party and state stayed the same."""
+    return validity_periods(deputy_states(deputies), "id", "data_ingestao", DEPUTY_CONTENT)
+
+
 def dim_partido(cleaned_parties: DataFrame) -> DataFrame:
     """One row per natural party id."""
     return cleaned_parties.select("id", "sigla", "nome", "uri", "status").dropDuplicates(["id"])
@@ -349,6 +368,10 @@ class LegislatureMart:
     def dim_deputado(self) -> DataFrame:
         return dim_deputado(self.cleaned_deputados)
 
+    @property
+    def dim_deputado_historico(self) -> DataFrame:
+        return dim_deputado_historico(self.deputies)
+
     @property
     def dim_partido(self) -> DataFrame:
         return dim_partido(self.cleaned_partidos)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.numbers import rounded_ratio
 from lakemart.functions import month_label, region_of
+from lakemart.operators.history import as_of as held_as_of
 from lakemart.plans.legislature.mart import EXPENSE_CORE, LegislatureMart, month_replaced_expenses
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
@@ -322,3 +323,25 @@ def votes_by_bill_type(mart: LegislatureMart) -> DataFrame:
         .cast("decimal(38,2)")
         .alias("taxa_aprovacao_pct"),
     )
+
+
+def spend_by_party_held(mart: LegislatureMart) -> DataFrame:
+    """Net spending per year and party, each document counted for the party that its deputy belonged
+    to when its month ended. Later changes of party leave earlier months as they are.
+
+    Documents are added up per deputy and month before they meet the deputies' history.
+    """
+    month = ["id_deputado", "ano", "mes"]
+    spent = mart.cleaned_expenses_with("valor_liquido").groupBy(*month).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("valor_liquido").alias("v")
+    )
+    ended = F.add_months(F.make_date(F.col("ano").cast("int"), F.col("mes").cast("int"), F.lit(1)), 1)
+    held = held_as_of(
+        spent.withColumn("fim", ended.cast("timestamp_ntz")), "fim",
+        mart.dim_deputado_historico.withColumnRenamed("id", "id_deputado"), "id_deputado", ["sigla_partido"],
+    )
+    return held.groupBy("ano", "sigla_partido").agg(
+        F.count_distinct("id_deputado").alias("qtd_deputados"),
+        F.sum("n").alias("qtd_documentos"),
+        F.sum("v").cast("decimal(25,2)").alias("total_liquido"),
+    )

@@ -46,4 +46,18 @@ cleaned_votacoes AS (
            trim(objeto_votacao, ' ') AS objeto_votacao
     FROM (SELECT * REPLACE (trim(id, ' ') AS id) FROM votes)
     WHERE id IS NOT NULL AND data IS NOT NULL
+),
+deputy_states AS (
+    SELECT DISTINCT id, data_ingestao, trim(nome, E' \t') AS nome, upper(trim(sigla_partido, E' \t')) AS sigla_partido,
+           upper(trim(sigla_uf, E' \t')) AS sigla_uf
+    FROM deputies WHERE id IS NOT NULL AND nome IS NOT NULL
+),
+deputy_changes AS (
+    SELECT *, coalesce((nome, sigla_partido, sigla_uf) IS DISTINCT FROM lag((nome, sigla_partido, sigla_uf)) OVER w, true) AS mudou
+    FROM deputy_states WINDOW w AS (PARTITION BY id ORDER BY data_ingestao)
+),
+deputy_periods AS (
+    SELECT id, (row_number() OVER w)::INT AS versao, nome, sigla_partido, sigla_uf, data_ingestao AS valido_de,
+           lead(data_ingestao) OVER w AS valido_ate, lead(data_ingestao) OVER w IS NULL AS atual, mudou
+    FROM deputy_changes WHERE mudou WINDOW w AS (PARTITION BY id ORDER BY data_ingestao)
 )

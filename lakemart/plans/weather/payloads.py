@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions import iso_date
 from lakemart.operators.payloads import zip_series
 from lakemart.plans.weather.mart import DAILY_MEASURES
+from lakemart.session import checkpoint_root
 
 HEADER = ["uf", "capital", "latitude", "longitude", "elevation", "timezone"]
 DAILY_PAYLOAD_SCHEMA = (
@@ -42,7 +44,8 @@ def load_daily_payloads(
     (latitude, longitude, time) into the month-partitioned bronze table.
 
     Decoding reads the landed copy, never the fetch itself, so a re-executed task cannot
-    fetch twice into the table. ``prepare`` may add columns and rows to the requests; with a
+    fetch twice into the table; of the landed files only those of this run's days are read. Failed
+    responses are kept as dead letters beside the landed ones. ``prepare`` may add columns and rows to the requests; with a
     column ``fetched_at``, as for recorded responses, that is their collection time. Where
     several responses hold a day, the newest one counts. Returns the decoded rows of this load.
     """
@@ -61,18 +64,21 @@ def load_daily_payloads(
     if prepare is not None:
         requests = prepare(requests)
     recorded = [c for c in requests.columns if c == "fetched_at"]
-    responses = fetch_per_row(requests, "url", transport, keep=["uf", "capital", *recorded], **options)
-    ok, _dead = split_failures(responses)
+    checkpoint_root(spark)
+    responses = fetch_per_row(requests, "url", transport, keep=["uf", "capital", *recorded], **options).checkpoint()
+    ok, dead = split_failures(responses)
+    tables.append(dead, f"{landing.rstrip('/')}_dead_letters")
     if recorded:
         ok = ok.withColumn("collected_at", F.col("fetched_at"))
     land_responses(ok.select("uf", "capital", "url", "status", "body", "collected_at"), landing)
     landed = spark.read.schema(
-        "uf STRING, capital STRING, url STRING, status BIGINT, body STRING, collected_at TIMESTAMP_NTZ"
+        "uf STRING, capital STRING, url STRING, status BIGINT, body STRING, collected_at TIMESTAMP_NTZ, dia_coleta DATE"
     ).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(landing)
-    batch = latest_fetch(decode_with_time(landed))
+    days = [r[0] for r in ok.select(F.to_date("collected_at")).distinct().collect()]
+    batch = latest_fetch(decode_with_time(landed.filter(F.col("dia_coleta").isin(days))))
     tables.upsert_partitioned(spark, bronze, batch, SERIES_KEY, MONTH, F.substring("time", 1, 7))
-    summary = tables.read(spark, bronze).agg(F.count(F.lit(1)).alias("n")).first()
-    control.write_state(spark, state, "historical_weather", row_count=summary["n"])
+    summary = tables.read(spark, bronze).agg(F.max(iso_date("time")).cast("timestamp_ntz").alias("t"), F.count(F.lit(1)).alias("n")).first()
+    control.write_state(spark, state, "historical_weather", mark_time=summary["t"], row_count=summary["n"])
     return batch
 
 

@@ -4,9 +4,10 @@ Parquet has no transactions, so every mode that rewrites rows it also reads (ups
 slice replacement, column update) first writes its full result to a staging folder
 next to the target, then replaces the target from the staging copy. A failure before
 the replace leaves the target untouched; after one during the replace, the next change of
-the table first finishes it from the staging copy. That copy is removed only after a
-successful replace, by the call that created it. Publishing is not atomic across readers;
-one writer per table is assumed.
+the table first finishes it from the staging copy. A change of some partitions is staged
+with the list of those it replaces, so that one stopped halfway is finished likewise. A
+staging copy is removed only after a successful replace, by the call that created it.
+Publishing is not atomic across readers; one writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -43,18 +44,31 @@ def exists_for_write(spark: SparkSession, path: str) -> bool:
     """``exists``, after finishing a replacement of the table that was stopped halfway.
 
     Every change of a table starts here. A finished staging copy that is still there holds the
-    table's whole new content; once published it is marked and left in place.
+    table's whole new content, or that of some partitions; once published it is marked and left
+    in place.
     """
-    fs, staged = _jvm_fs(spark, f"{path.rstrip('/')}_staged")
-    for status in fs.listStatus(staged) if fs.exists(staged) else []:
-        copy = status.getPath().toString()
-        done, published = (_jvm_fs(spark, f"{copy}/{name}")[1] for name in ("_SUCCESS", "_PUBLISHED"))
-        if fs.exists(done) and not fs.exists(published):
-            overwrite(spark.read.parquet(copy), path)
-            fs.create(published).close()
+    for copy in _unpublished(spark, f"{path.rstrip('/')}_staged", "_SUCCESS"):
+        overwrite(spark.read.parquet(copy), path)
+        _mark_published(spark, copy)
+    for change in _unpublished(spark, f"{path.rstrip('/')}_partitions", "rows/_SUCCESS"):
+        _publish_partitions(spark, path, change)
+        _mark_published(spark, change)
     return exists(spark, path)
 
 
+def _unpublished(spark: SparkSession, folder: str, done: str) -> list[str]:
+    """Staging copies in ``folder`` that were written whole but may not have been published."""
+    fs, staged = _jvm_fs(spark, folder)
+    copies = [s.getPath().toString() for s in fs.listStatus(staged)] if fs.exists(staged) else []
+    is_there = lambda path: fs.exists(_jvm_fs(spark, path)[1])
+    return [c for c in copies if is_there(f"{c}/{done}") and not is_there(f"{c}/_PUBLISHED")]
+
+
+def _mark_published(spark: SparkSession, copy: str) -> None:
+    fs, mark = _jvm_fs(spark, f"{copy}/_PUBLISHED")
+    fs.create(mark).close()
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that this module created in the same call."""
     fs, hpath = _jvm_fs(spark, path)
@@ -91,8 +105,40 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, part_col: str, values: Sequence[str]) -> None:
+    """Make ``rows`` the whole content of the partitions ``values`` of text column ``part_col``.
+
+    Partitions without new rows become empty; all others are neither read nor written. The rows
+    are staged with the list of partitions before the table is touched, and ``exists_for_write``
+    finishes a change that stopped while publishing. ``rows`` may read the table.
+    """
+    change = f"{path.rstrip('/')}_partitions/{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame([(v,) for v in values], T.StructType([T.StructField(part_col, T.StringType())])).coalesce(1).write.parquet(
+        f"{change}/values"
+    )
+    rows.write.parquet(f"{change}/rows")
+    _publish_partitions(spark, path, change)
+    _remove_own(spark, change)
+
+
+def _publish_partitions(spark: SparkSession, path: str, change: str) -> None:
+    values, rows = (spark.read.parquet(f"{change}/{name}") for name in ("values", "rows"))
+    part_col = values.columns[0]
+    filled = {r[0] for r in rows.select(part_col).distinct().collect()}
+    if filled:
+        overwrite_partitions(rows, path, [part_col])
+    folder_of = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    for value in sorted({r[0] for r in values.collect()} - filled):
+        folder = f"{path.rstrip('/')}/{folder_of(part_col, value)}"
+        if exists(spark, folder):
+            overwrite(rows.drop(part_col).limit(0), folder)
+
+
 def append(df: DataFrame, path: str) -> None:
-    """Append rows, creating the table on first load. New columns are kept in new files."""
+    """Append rows, creating the table on first load. New columns are kept in new files. Without
+    rows an existing table stays as it is."""
+    if df.isEmpty() and exists(df.sparkSession, path):
+        return
     df.write.mode("append").parquet(path)
 
 
@@ -133,24 +179,18 @@ def upsert_partitioned(
 ) -> None:
     """Keyed merge that rewrites only the partitions the source touches.
 
-    The partition value is derived from the key (``part_value``), so a key never moves
-    between partitions and untouched partitions are neither read nor written. The merged
-    partitions are staged first, then swapped in with a dynamic partition overwrite.
+    The partition value is derived from the key (``part_value``, never null), so a key never moves
+    between partitions and untouched partitions are neither read nor written. There are so few
+    partitions, such as months, that the names of those touched are read by the driver.
     """
     keys = list(keys)
-    src = source.withColumn(part_col, part_value)
-    if not exists_for_write(spark, path):
-        overwrite(src, path, [part_col])
-        return
-    touched = src.select(part_col).distinct()
-    stored = read(spark, path)
-    current = stored.join(touched, part_col, "left_semi")
-    kept = current.join(src.select(*keys), keys, "left_anti").select(*stored.columns)
-    merged = kept.unionByName(src, allowMissingColumns=True).select(*src.columns)
-    staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").parquet(staging)
-    overwrite_partitions(spark.read.parquet(staging), path, [part_col])
-    _remove_own(spark, staging)
+    merged = source.withColumn(part_col, part_value)
+    touched = [r[0] for r in merged.select(part_col).distinct().collect()]
+    if exists_for_write(spark, path):
+        current = read(spark, path).filter(F.col(part_col).isin(touched))
+        kept = current.join(merged.select(*keys), keys, "left_anti")
+        merged = kept.unionByName(merged, allowMissingColumns=True)
+    replace_partitions(spark, path, merged, part_col, touched)
 
 
 def insert_new(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ import duckdb
 TABLES = [
     "deputies", "parties", "expenses", "votes", "vehicle_prices", "town_snapshots", "metro_areas",
     "weather_daily", "forecasts", "air_quality", "creatures", "api_pages",
-    "district_snapshots", "regional_groupings",
+    "district_snapshots", "regional_groupings", "landed_responses", "expense_requests",
 ]
 
 

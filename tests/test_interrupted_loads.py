@@ -41,6 +41,53 @@ def test_replacement_stopped_halfway_is_finished_by_the_next_change(spark, scrat
         assert sorted(map(tuple, tables.read(spark, path).collect())) == [(1, "a"), (2, "c"), (3, "d"), (4, "e")]
 
 
+@pytest.mark.parametrize("stop", ["before publishing", "after removing the old rows"])
+def test_partition_change_stopped_halfway_loses_no_row(spark, scratch_dir, monkeypatch, stop):
+    path, month = f"{scratch_dir}/t", F.substring("day", 1, 7)
+    frame = lambda *rows: spark.createDataFrame(rows, "id int, day string, v string")
+    upsert = lambda rows: tables.upsert_partitioned(spark, path, rows, ["id", "day"], "month", month)
+    january = [(i, f"2024-01-0{i}", "old") for i in (1, 2, 3)]
+    upsert(frame(*january, (1, "2024-02-01", "old")))
+    february = lambda: sorted(f for f in tables.read(spark, path).inputFiles() if "2024-02" in f)
+    untouched = february()
+    publish = tables.overwrite_partitions
+
+    def stopped(df, target, part):
+        if stop.startswith("after"):
+            publish(df.limit(1).withColumn("v", F.lit("half")), target, part)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(tables, "overwrite_partitions", stopped)
+    with pytest.raises(RuntimeError):
+        upsert(frame((2, "2024-01-02", "new")))
+    monkeypatch.setattr(tables, "overwrite_partitions", publish)
+    upsert(frame((9, "2024-01-09", "new")))
+    found = sorted((r.id, r.day, r.v) for r in tables.read(spark, path).collect())
+    assert found == sorted([january[0], (2, "2024-01-02", "new"), january[2], (9, "2024-01-09", "new"), (1, "2024-02-01", "old")])
+    assert february() == untouched
+
+
+def test_a_partition_without_new_rows_becomes_empty(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, part string")
+    tables.replace_partitions(spark, path, rows, "part", ["a", "b"])
+    tables.replace_partitions(spark, path, rows.filter("id = 3"), "part", ["a", "c"])
+    assert [tuple(r) for r in tables.read(spark, path).collect()] == [(2, "b")]
+
+
+def test_a_rerun_after_a_stop_before_the_mark_stores_it(spark, scratch_dir, monkeypatch):
+    from lakemart.plans.legislature.loads import load_parties
+
+    parties = spark.createDataFrame([(7, "AB", "made up")], "id bigint, sigla string, nome string")
+    load = lambda: load_parties(spark, parties, f"{scratch_dir}/b", f"{scratch_dir}/c")
+    write, calls = control.write_state, []
+    monkeypatch.setattr(control, "write_state", lambda *a, **k: calls.append(k))
+    load()
+    monkeypatch.setattr(control, "write_state", write)
+    assert load().count() == 0
+    assert control.read_state(spark, f"{scratch_dir}/c", "partidos")["mark_id"] == 7
+
+
 class Creatures:
     """Made-up detail documents; some ids fail for now."""
 
@@ -114,6 +161,7 @@ def test_an_older_expense_load_that_arrives_late_changes_nothing(spark, data_dir
     assert not older.isEmpty()
     replace_expense_months(spark, expenses, bronze, state)
     replace_expense_months(spark, older, bronze, state)
-    stored, expected = tables.read(spark, bronze), expenses_month_replace(spark, root)
+    expected = expenses_month_replace(spark, root)
+    stored = tables.read(spark, bronze).select(*expected.columns)
     assert stored.count() == expected.count()
     assert stored.subtract(expected).isEmpty() and expected.subtract(stored).isEmpty()
