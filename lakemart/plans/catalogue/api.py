@@ -93,3 +93,19 @@ def raw_response_landing(spark: SparkSession, root: str) -> DataFrame:
     folder = f"{run_folder(spark, 'raw_response_landing')}/landed"
     land_responses(conform(Tables(spark, root).api_pages, PAGE_SCHEMA), folder)
     return read_responses(spark, folder, PAGE_SCHEMA)
+
+
+def catalogue_lists_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load every cursor-linked list from its landed pages into fresh tables; all items stored."""
+    from lakemart.plans.catalogue.lists import load_lists
+    from lakemart.session import run_folder
+
+    return load_lists(spark, Tables(spark, root).landed_responses, run_folder(spark, "catalogue_lists_job"))
+
+
+def version_details_load(spark: SparkSession, root: str) -> DataFrame:
+    """Store the detail documents of all listed game versions in a fresh table and read it back."""
+    from lakemart.plans.catalogue.lists import load_version_details
+    from lakemart.session import run_folder
+
+    return load_version_details(spark, Tables(spark, root).landed_responses, run_folder(spark, "version_details_load"))

@@ -105,3 +105,14 @@ def weather_job(spark: SparkSession, root: str) -> DataFrame:
     from lakemart.session import run_folder
 
     return job.run(spark, root, run_folder(spark, "weather_job"))
+
+
+def cleaned_geocoding_localidades(spark: SparkSession, root: str) -> DataFrame:
+    """Load all landed geocoding answers into fresh tables; the cleaned places."""
+    from pyspark.sql import functions as F
+
+    from lakemart.plans.weather.localities import load_localities
+    from lakemart.session import run_folder
+
+    answers = Tables(spark, root).landed_responses.filter(F.col("endpoint") == "geocoding")
+    return load_localities(spark, answers, run_folder(spark, "cleaned_geocoding_localidades"))

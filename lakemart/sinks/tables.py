@@ -13,7 +13,7 @@ Publishing is not atomic across readers; one writer per table is assumed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -174,6 +174,24 @@ def upsert(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str
     rewrite(spark, kept.unionByName(source, allowMissingColumns=True), path)
 
 
+def merge(
+    spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str], choose: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Keyed merge in which ``choose`` decides between stored and new rows of a key.
+
+    ``choose`` reduces rows to one per key. If its choice doesn't depend on the order of the rows,
+    the table doesn't depend on that of the loads, so an old answer that arrives late changes
+    nothing. Stored rows of other keys stay.
+    """
+    if exists_for_write(spark, path):
+        stored, new = read(spark, path), source.select(*keys).distinct()
+        rows = stored.join(new, list(keys), "left_semi").unionByName(source, allowMissingColumns=True)
+        kept = stored.join(new, list(keys), "left_anti")
+        rewrite(spark, kept.unionByName(choose(rows), allowMissingColumns=True), path)
+    else:
+        overwrite(choose(source), path)
+
+
 def upsert_partitioned(
     spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str], part_col: str, part_value: Column
 ) -> None:

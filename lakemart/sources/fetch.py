@@ -14,6 +14,7 @@ Spark may re-run a task, which would fetch again; land the responses once
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 from collections.abc import Callable, Iterator, Sequence
 
@@ -42,6 +43,36 @@ def linear_backoff(attempt: int) -> float:
     return 5.0 * attempt
 
 
+def fetch_once(
+    url: str,
+    transport: Transport,
+    row: dict,
+    max_attempts: int,
+    backoff: Callable[[int], float],
+    sleep: Callable[[float], None],
+) -> dict:
+    """The response to one request as a record of ``RESPONSE_FIELDS``, after retrying rate limits."""
+    status, body, error, attempt = None, None, None, 0
+    while attempt < max_attempts:
+        attempt += 1
+        try:
+            status, body = transport(url, attempt, row)
+            error = None
+        except Exception as exc:
+            status, body, error = None, None, f"{type(exc).__name__}: {exc}"
+            break
+        if status != RATE_LIMITED:
+            break
+        if attempt < max_attempts:
+            sleep(backoff(attempt))
+    if status == RATE_LIMITED:
+        error = f"rate limited after {attempt} attempts"
+    elif status is not None and status != OK and error is None:
+        error = f"status {status}"
+    collected_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return {"status": status, "attempts": attempt, "body": body, "error": error, "collected_at": collected_at}
+
+
 def fetch_per_row(
     requests: DataFrame,
     url_col: str,
@@ -70,41 +101,60 @@ def fetch_per_row(
         for batch in batches:
             out = []
             for row in batch.to_dict("records"):
-                url = row[url_col]
-                status, body, error, attempt = None, None, None, 0
-                while attempt < max_attempts:
-                    attempt += 1
-                    try:
-                        status, body = transport(url, attempt, row)
-                        error = None
-                    except Exception as exc:
-                        status, body, error = None, None, f"{type(exc).__name__}: {exc}"
-                        break
-                    if status != RATE_LIMITED:
-                        break
-                    if attempt < max_attempts:
-                        sleep(backoff(attempt))
-                if status == RATE_LIMITED:
-                    error = f"rate limited after {attempt} attempts"
-                elif status is not None and status != OK and error is None:
-                    error = f"status {status}"
-                record = {c: row[c] for c in keep}
-                record.update(
-                    {
-                        url_col: url,
-                        "status": status,
-                        "attempts": attempt,
-                        "body": body,
-                        "error": error,
-                        "collected_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                    }
-                )
+                record = {c: row[c] for c in keep} | {url_col: row[url_col]}
+                record |= fetch_once(row[url_col], transport, row, max_attempts, backoff, sleep)
                 out.append(record)
             yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
 
     return source.mapInPandas(run, out_schema)
 
 
+def next_link(body: str) -> str | None:
+    """The ``next`` link of a JSON list page; null on the last page and in anything else."""
+    try:
+        page = json.loads(body)
+    except (TypeError, ValueError):
+        return None
+    return page.get("next") if isinstance(page, dict) else None
+
+
+def fetch_linked_pages(
+    starts: DataFrame,
+    url_col: str,
+    transport: Transport,
+    keep: Sequence[str] = (),
+    following: Callable[[str], str | None] = next_link,
+    max_attempts: int = 3,
+    backoff: Callable[[int], float] = linear_backoff,
+    sleep: Callable[[float], None] = time.sleep,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Fetch lists whose pages are known only by the link on the page before: one response row for
+    every page of every list, with the ``keep`` columns of its first page.
+
+    Each list is walked by one task, page after page, and each page is handed on as it comes, so
+    a long list takes no more memory than a short one but for its visited addresses. A list ends
+    where the link is missing, where a page fails (its row says why, and a later run may start
+    from it) and where a link leads back to a visited page. ``following`` finds the link.
+    """
+    keep = list(keep)
+    source = starts.repartition(partitions, url_col) if partitions else starts
+    out_schema = T.StructType([source.schema[c] for c in [*keep, url_col]] + RESPONSE_FIELDS)
+    names = out_schema.fieldNames()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                url, visited = row[url_col], set()
+                while url and url not in visited:
+                    visited.add(url)
+                    answer = fetch_once(url, transport, row, max_attempts, backoff, sleep)
+                    yield pd.DataFrame([{c: row[c] for c in keep} | {url_col: url} | answer], columns=names)
+                    url = following(answer["body"]) if answer["status"] == OK else None
+
+    return source.mapInPandas(run, out_schema)
+
+
 def split_failures(responses: DataFrame, empty_ok: Sequence[int] = ()) -> tuple[DataFrame, DataFrame]:
     """(responses to decode, dead letters). Statuses in ``empty_ok`` (such as a 404 that
     means "no rows") are neither decoded nor dead letters."""

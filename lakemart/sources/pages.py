@@ -8,7 +8,7 @@ log2(n) joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions import id_from_url
@@ -98,3 +98,38 @@ def crawl_items(pages: DataFrame, marks: dict[str, int] | None = None) -> DataFr
             cond = cond & ((F.col("endpoint") != endpoint) | (F.col("id") > F.lit(mark)))
         items = items.filter(cond)
     return items.groupBy("endpoint", "id").agg(F.mode("name", True).alias("name"))
+
+
+def listed_items(resp: DataFrame, first: Column) -> DataFrame:
+    """(``endpoint``, ``id``, ``name``, ``url``) of every item on the list pages that ``next`` links reach
+    from those where ``first`` is true, for lists whose later pages have opaque addresses.
+
+    ``endpoint`` is that of the first page. Links are followed exactly, until one is null, has no
+    answer or was visited. Jumps double in length each round, as in ``reached_list_pages``. Items
+    whose url does not end in an integer are skipped.
+    """
+    checkpoint_root(resp.sparkSession)
+    lists = resp.filter(F.col("doc.results").isNotNull()).select("endpoint", "url", "doc")
+    links = lists.select("url", F.col("doc.next").alias("to"))
+    jumps = links.join(lists.select(F.col("url").alias("to")), "to", "left_semi").select("url", "to").checkpoint()
+    reached = lists.filter(first).select("endpoint", "url").checkpoint()
+    before, known = 0, reached.count()
+    while known > before:
+        reached = reached.union(reached.join(jumps, "url").select("endpoint", "to")).distinct().checkpoint()
+        before, known = known, reached.count()
+        if known > before:
+            ahead = jumps.select(F.col("url").alias("to"), F.col("to").alias("_end"))
+            jumps = jumps.join(ahead, "to").select("url", F.col("_end").alias("to")).checkpoint()
+    items = reached.join(lists.select("url", F.explode("doc.results").alias("item")), "url")
+    return items.select("endpoint", id_from_url("item.url").alias("id"), "item.name", "item.url").filter(F.col("id").isNotNull())
+
+
+def unanswered(pages: DataFrame) -> DataFrame:
+    """(``endpoint``, ``url``, ``tentativas``, ``ultimo_status``) of every url that was asked and never answered."""
+    tried = pages.groupBy("url").agg(
+        F.max("endpoint").alias("endpoint"),
+        F.count_distinct("collected_at").alias("tentativas"),
+        F.max_by("status", "collected_at").alias("ultimo_status"),
+        F.bool_or(F.col("status") == OK).alias("_answered"),
+    )
+    return tried.filter(~F.col("_answered")).select("endpoint", "url", "tentativas", "ultimo_status")

@@ -16,6 +16,7 @@ EAGER = {
     "geography_job", "weather_job", "catalogue_job", "mart", "list_page_crawl", "dim_ability",
     "dim_location_area", "common_abilities", "pending_latest_prices", "price_history", "approval_rate",
     "top_states", "dim_deputado_historico", "expense_load_control",
+    "catalogue_lists_job", "version_details_load", "cleaned_geocoding_localidades",
 }
 # Windows without a partition key, each over an already aggregated result of a few rows,
 # and global aggregates whose single final task merges one partial row per map task.
