@@ -134,7 +134,7 @@ def load_expense_months(
     months = [r[0] for r in complete.select(expense_month()).distinct().collect()]
     if tables.exists_for_write(spark, bronze):
         stored = tables.read(spark, bronze).filter(F.col(EXPENSE_MONTH).isin(months))
-        rows = stored.join(complete, MONTH, "left_anti").unionByName(rows)
+        rows = stored.join(complete, MONTH, "left_anti").select(*stored.columns).unionByName(rows)
     tables.replace_partitions(spark, bronze, rows, EXPENSE_MONTH, months)
     tables.append(dead, dead_letters)
     first_failed = failed_months.agg(F.min(F.struct("ano", "mes")).alias("m")).first()["m"]

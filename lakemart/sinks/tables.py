@@ -185,8 +185,8 @@ def merge(
     """
     if exists_for_write(spark, path):
         stored, new = read(spark, path), source.select(*keys).distinct()
-        rows = stored.join(new, list(keys), "left_semi").unionByName(source, allowMissingColumns=True)
-        kept = stored.join(new, list(keys), "left_anti")
+        touched, kept = (stored.join(new, list(keys), how).select(*stored.columns) for how in ("left_semi", "left_anti"))
+        rows = touched.unionByName(source, allowMissingColumns=True)
         rewrite(spark, kept.unionByName(choose(rows), allowMissingColumns=True), path)
     else:
         overwrite(choose(source), path)
@@ -206,7 +206,7 @@ def upsert_partitioned(
     touched = [r[0] for r in merged.select(part_col).distinct().collect()]
     if exists_for_write(spark, path):
         current = read(spark, path).filter(F.col(part_col).isin(touched))
-        kept = current.join(merged.select(*keys), keys, "left_anti")
+        kept = current.join(merged.select(*keys), keys, "left_anti").select(*current.columns)
         merged = kept.unionByName(merged, allowMissingColumns=True)
     replace_partitions(spark, path, merged, part_col, touched)
 
