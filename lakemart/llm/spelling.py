@@ -1,9 +1,9 @@
 """Spelling variants: words one edit apart, grouped under their most frequent form.
 
 The words form a trie whose edges are a table. Each word walks it with a frontier of states
-(word, position, node, edits) that Spark joins with the edges level by level. A state that leaves
-the word's own path has used its one edit and must then follow the word exactly; where it ends
-with the word, the word there is a neighbour. Words are walked forwards and backwards, each time
+(word, position, node, edits) that Spark joins with the edges level by level. States without an edit
+lie on the word's own path. One that leaves it has used the edit and must then follow the word
+exactly; where it ends with the word, the word there is a neighbour. Words are walked forwards and backwards, each time
 from their middle on, because a single edit leaves one half of a word as it is. So the walks skip
 the crowded first levels of the trie.
 """
@@ -59,7 +59,7 @@ def _between(string: str | Column, start: Column, end: Column) -> Column:
 
 
 def trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The edge table of the words' two tries, and each word's first state in both.
+    """The edge table of the words' two tries, and each word's states without an edit in both.
 
     A node is a hash of the letters up to it. Only those where words part or end have a row;
     between them an edge carries several letters as its ``label``. ``ends`` is the word that ends at
@@ -93,10 +93,11 @@ def trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
         .groupBy("node", "label", "child")
         .agg(F.min("length").alias("least"), F.max("length").alias("most"), F.max("ends").alias("ends"))
     )
-    middle = F.array_min(F.filter("stops", lambda p: p >= F.floor(F.col("length") / 2)))
-    starts = paths.withColumn("p", middle).where("p is not null")
+    edges = edges.select("*", F.substring("label", 1, 1).alias("head"), F.substring("label", F.lit(2), F.length("label")).alias("tail"))
+    late = F.filter("stops", lambda p: p >= F.floor(F.col("length") / 2))
+    states = paths.select("*", F.explode(late).alias("p"))
     rest = _between("s", F.col("p"), F.col("length"))
-    return edges, starts.select("backwards", "s", "n", node(F.col("p")).alias("node"), rest.alias("rest"), F.lit(0).alias("edits"))
+    return edges, states.select("backwards", "s", "n", "length", node(F.col("p")).alias("node"), rest.alias("rest"))
 
 
 def neighbours(words: DataFrame) -> DataFrame:
@@ -104,36 +105,39 @@ def neighbours(words: DataFrame) -> DataFrame:
     inserted, deleted or replaced character, in both directions. Words are distinct and have at
     least two characters.
 
-    A state's position is kept as the ``rest`` of the word from there on. Besides following an edge
-    as it is, a state without an edit may take the edge's first letter for its own next one, or
-    for one that its word lacks. Edges that lead to no word of a fitting length are left out.
+    A state's position is kept as the ``rest`` of the word from there on. It leaves the word's path by
+    an edge whose first letter stands for the word's next one, or for one that the word lacks; the
+    neighbour's ``length`` is known from then on, and edges that lead to no such word are left out. So
+    are states that none of the next edges, whose first letters are the ``heads``, would take further.
     """
-    edges, frontier = trie(words)
-    tail = F.substring("label", F.lit(2), F.length("label"))
-    edges = written(edges.select("*", tail.alias("tail")))
-    inner = edges.select("node").distinct()
-    size, length = F.length("label"), F.length("s")
-    parts = (F.col("edits") == 0) & ~F.col("rest").startswith(F.substring("label", 1, 1))
-    moves = {
-        "same": F.col("rest").startswith(F.col("label")),
-        "replaced": parts & F.substring("rest", F.lit(2), length).startswith(F.col("tail")) & (F.col("rest") != ""),
-        "inserted": parts & F.col("rest").startswith(F.col("tail")),
-    }
-    found = []
-    while not frontier.isEmpty():
-        near = frontier.join(edges, "node").where((F.col("least") <= length + 1) & (F.col("most") >= length))
-        taken = F.array_compact(
-            F.array(
-                F.when(moves["same"], F.struct(size.alias("used"), F.col("edits").alias("now"))),
-                F.when(moves["replaced"], F.struct(size.alias("used"), F.lit(1).alias("now"))),
-                F.when(moves["inserted"], F.struct((size - 1).alias("used"), F.lit(1).alias("now"))),
-            )
+    edges, own = trie(words)
+    edges = written(edges)
+    beyond = edges.groupBy(F.col("node").alias("child")).agg(F.array_join(F.collect_set("head"), "").alias("heads"))
+    edges = written(edges.join(beyond, "child", "left"))
+    all_of_it, size = F.length("rest"), F.length("label")
+    replaced = (F.col("rest") != "") & F.substring("rest", F.lit(2), all_of_it).startswith(F.col("tail"))
+    replaced &= F.col("length").between(F.col("least"), F.col("most"))
+    inserted = F.col("rest").startswith(F.col("tail")) & (F.col("length") + 1).between(F.col("least"), F.col("most"))
+    left = own.join(edges, "node").where(~F.col("rest").startswith(F.col("head")) & (replaced | inserted))
+    ways = F.array_compact(
+        F.array(
+            F.when(replaced, F.struct(size.alias("used"), F.lit(0).alias("more"))),
+            F.when(inserted, F.struct((size - 1).alias("used"), F.lit(1).alias("more"))),
         )
-        hits = near.where(moves["same"] | moves["replaced"] | moves["inserted"]).select("*", F.inline(taken))
-        left = F.substring("rest", F.col("used") + 1, length)
-        reached = written(hits.select("backwards", "s", "n", "child", "ends", left.alias("rest"), F.col("now").alias("edits")))
-        found.append(reached.where("edits = 1 and rest = '' and ends is not null"))
-        frontier = reached.select("backwards", "s", "n", F.col("child").alias("node"), "rest", "edits").join(inner, "node", "left_semi")
+    )
+    state = ["backwards", "s", "n"]
+    onward = [F.col("child").alias("node"), "ends", "heads", F.substring("rest", F.col("used") + 1, all_of_it).alias("rest")]
+    useful = F.when(F.col("rest") == "", F.col("ends").isNotNull()).otherwise(F.col("heads").contains(F.substring("rest", 1, 1)))
+    moved = left.select("*", F.inline(ways)).select(*state, (F.col("length") + F.col("more")).alias("length"), *onward)
+    frontier, found = written(moved.where(useful).drop("heads")), []
+    while True:
+        found.append(frontier.where("rest = '' and ends is not null"))
+        going = frontier.where("rest != ''").drop("ends").withColumn("head", F.substring("rest", 1, 1))
+        fitting = F.col("rest").startswith(F.col("label")) & F.col("length").between(F.col("least"), F.col("most"))
+        ahead = going.join(edges, ["node", "head"]).where(fitting).withColumn("used", size)
+        frontier = written(ahead.select(*state, "length", *onward).where(useful).drop("heads"))
+        if frontier.isEmpty():
+            break
 
     def word(s: str) -> Column:
         return F.when(F.col("backwards"), F.reverse(s)).otherwise(F.col(s))
