@@ -1,7 +1,6 @@
 """The long control table: one row per load process with its mark, status and counts.
 
-It replaces the reference's three control shapes (one wide row, one row per process, and
-one row per process with a resumable status). A process row is only ever replaced as a
+Id marks, time marks and resumable statuses all fit its rows. A process row is only ever replaced as a
 whole, and only after the data it describes has been committed, so a crash between the
 two leaves the old mark and the next run repeats an idempotent load.
 """
