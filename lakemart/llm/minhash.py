@@ -4,11 +4,14 @@ One hash of every shingle fills all bins of a document's signature: a bin keeps
 that falls into it, and an empty bin takes over that of a full one, found in an order of the
 bin's own. Documents whose signatures agree in a whole band of bins meet in a bucket. There they
 are compared with the bucket's centre, not with each other; only where a bucket still holds
-separate groups do more of its members become centres.
+separate groups are its members compared block by block.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -23,6 +26,9 @@ SHINGLE, PERCENT = 5, 80
 #: A pair with 80 % in common misses all of these bands once in 300,000 times.
 BANDS, ROWS = 42, 6
 BINS = BANDS * ROWS
+#: Members and shingles that a block of a large group holds, and the size up to which buckets are
+#: compared by themselves.
+BLOCK_NODES, BLOCK_SHINGLES, SMALL_BUCKET = 512, 500_000, 64
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -137,44 +143,80 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "first", "second").mapInArrow(alike, "a long, b long")
 
 
+def joining_pairs(nodes: list[int], roots: list[int], packed: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Linked pairs that join sets of different ``roots``: enough of them to join all that links join."""
+    sets = [np.frombuffer(x, np.uint64) for x in packed]
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    values, at = np.unique(np.concatenate(sets), return_inverse=True)
+    group, own = np.unique(roots, return_inverse=True)[1], np.zeros(len(values), np.int32)
+    pairs = []
+    for i in range(len(sets) - 1):
+        later = slice(i + 1, None)
+        if (group[later] == group[i]).all():
+            continue
+        mine = at[starts[i] : starts[i + 1]]
+        own[mine] = 1
+        common = np.add.reduceat(own[at[starts[i + 1] :]], starts[later] - starts[i + 1])
+        own[mine] = 0
+        linked = 100 * common >= percent * (sizes[i] + sizes[later] - common)
+        for j in i + 1 + np.flatnonzero(linked & (group[later] != group[i])):
+            if group[j] != group[i]:
+                pairs.append((nodes[i], nodes[j]))
+                group[group == group[j]] = group[i]
+    return pairs
+
+
+def compare_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(``a``, ``b``): links that join all nodes of different ``root`` which links inside a ``group`` join.
+
+    ``members`` has ``group``, ``node``, ``n_shingles`` and ``root``. A large group is dealt into blocks of
+    bounded size, and every two blocks meet in one task, so a set is moved once per block, not
+    once per pair, and no task holds more than two blocks.
+    """
+    parts = F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)
+    blocks = members.groupBy("group").agg(F.ceil(parts).cast("int").alias("blocks"))
+    mine = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    dealt = members.join(blocks, "group").withColumn("mine", mine)
+    dealt = dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).where("mine != other or blocks = 1")
+    meeting = F.xxhash64("group", F.least("mine", "other"), F.greatest("mine", "other"))
+    together = dealt.select(meeting.alias("meeting"), "node", "root").join(sets, "node").select("meeting", "node", "root", "shingles")
+
+    def compare(batches):
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for _, met in groupby(rows, itemgetter(0)):
+            _, nodes, roots, packed = zip(*met)
+            pairs = joining_pairs(nodes, roots, packed, percent)
+            if pairs:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*pairs)], names=["a", "b"])
+
+    return together.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, "a long, b long")
+
+
 def links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(``a``, ``b``): confirmed links that join all nodes which links between members of a bucket join.
 
     ``members`` has ``bucket``, ``node``, ``n_shingles`` and, for the whole bucket, its smallest
     node ``centre`` and ``size``. First, each node is compared with the centre that it meets in
-    most buckets. Then all buckets that still hold nodes of several groups compare those with
-    more and more centres: the smallest node, a sixteenth of what is needed for all, and so on,
-    until every member has been one. As nodes are hashes, "the smallest" are random members and
-    a limit on their value picks about the wanted number, without numbering a bucket's rows.
-    Links inside a group that is joined already aren't looked for, so a large group of near
-    copies costs about one comparison for each.
-    """
-
-    def by_size(n, m):
-        return F.least(n, m) * 100 >= F.greatest(n, m) * percent
+    most buckets, which joins most groups of copies at one comparison for each. Then the members of
+    every bucket that still holds nodes of several groups are compared with each other.
 
+    Near copies meet in many buckets. So buckets with the same members are compared once, and a large
+    one together with the largest bucket that most of its members are in.
+    """
     met = members.where("node != centre").groupBy("node", "centre").count()
     pairs = met.groupBy("node").agg(F.max_by("centre", F.struct("count", "centre")).alias("a")).select("a", F.col("node").alias("b"))
-    tested = stored(pairs)
-    found = stored(confirm(tested, sets, percent))
-    centres = 0
-    while True:
-        groups = connected_components(found)
-        labelled = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        split = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        still = stored(labelled.join(split, "bucket", "left_semi"))
-        largest = still.agg(F.max("size")).first()[0]
-        if largest is None or centres >= largest:
-            return found
-        centres = 16 * centres or 1
-        limit = (F.lit(centres) / F.col("size") - 0.5) * 2.0**64
-        chosen = still.where((F.col("node") == F.col("centre")) | (F.col("node") <= limit))
-        chosen = chosen.select("bucket", F.col("node").alias("a"), F.col("n_shingles").alias("n"), F.col("root").alias("other"))
-        near = still.join(chosen, "bucket").where((F.col("a") < F.col("node")) & (F.col("root") != F.col("other")) & by_size("n_shingles", "n"))
-        pairs = near.select("a", F.col("node").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
-        fresh = stored(pairs)
-        tested = tested.union(fresh)
-        found = stored(found.union(confirm(fresh, sets, percent)))
+    found = stored(confirm(pairs, sets, percent))
+    labelled = members.join(connected_components(found), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = labelled.groupBy("bucket").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.bit_xor(F.xxhash64("node")).alias("same")
+    )
+    still = stored(labelled.join(split.where("low < high").select("bucket", "same"), "bucket"))
+    largest = still.groupBy("node").agg(F.max(F.struct("size", "bucket")).alias("largest"))
+    shared = still.where(F.col("size") > SMALL_BUCKET).join(largest, "node").groupBy("bucket", F.col("largest.bucket").alias("into")).count()
+    merged = shared.groupBy("bucket").agg(F.max_by("into", F.struct("count", "into")).alias("into"))
+    groups = still.join(merged, "bucket", "left").select(F.coalesce("into", "same").alias("group"), "node", "n_shingles", "root").distinct()
+    return found.union(stored(compare_groups(groups, sets, percent)))
 
 
 def near_duplicates(

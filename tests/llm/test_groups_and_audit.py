@@ -70,10 +70,13 @@ def test_near_duplicates_with_repeated_and_missing_keys(spark):
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_groups_that_meet_in_one_bucket_are_told_apart_and_joined(spark):
+@pytest.mark.parametrize("block", [512, 7])
+def test_groups_that_meet_in_one_bucket_are_told_apart_and_joined(spark, monkeypatch, block):
     """All nodes share one bucket, and only some pairs, none with the centre, have enough in common."""
     import numpy as np
 
+    monkeypatch.setattr(minhash, "BLOCK_NODES", block)
+    monkeypatch.setattr(minhash, "SMALL_BUCKET", block)
     sets = {i: list(range(100 * (i // 3), 100 * (i // 3) + 50)) + [10_000 + i] for i in range(60)}
     sets[-5] = [7]
     packed = spark.createDataFrame(
