@@ -82,12 +82,15 @@ def fetch_per_row(
     backoff: Callable[[int], float] = linear_backoff,
     sleep: Callable[[float], None] = time.sleep,
     partitions: int | None = None,
+    stop_at_limit: bool = False,
 ) -> DataFrame:
     """One response row per request: ``keep`` columns, the URL, status, attempts, body,
     error and collection time (UTC wall clock).
 
     A 429 is retried after ``backoff(attempt)`` seconds up to ``max_attempts``; any other
     status ends the request. A transport exception becomes an error row, never a failed task.
+    With ``stop_at_limit``, a task asks nothing more after a request that stayed rate-limited;
+    requests left unasked have no response row.
     """
     keep = list(keep)
     cols = list(dict.fromkeys([*keep, url_col, *[c for c in requests.columns if c not in keep and c != url_col]]))
@@ -104,7 +107,11 @@ def fetch_per_row(
                 record = {c: row[c] for c in keep} | {url_col: row[url_col]}
                 record |= fetch_once(row[url_col], transport, row, max_attempts, backoff, sleep)
                 out.append(record)
+                if stop_at_limit and record["status"] == RATE_LIMITED:
+                    break
             yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
+            if stop_at_limit and out and out[-1]["status"] == RATE_LIMITED:
+                return
 
     return source.mapInPandas(run, out_schema)
 
