@@ -1,8 +1,8 @@
 """Loading reference prices from the public price API for the latest period.
 
 The work list is every known vehicle (brand, model, model-year code) in the latest period.
-Vehicles already stored for that period are not asked again (the bronze table is
-insert-only), each request runs inside executors with rate-limit retries, a 404 means the
+Vehicles whose price for that period is stored are not asked again. One stored with an unreadable
+price is, and a readable answer is added as a newer row, as the bronze table is insert-only. Each request runs inside executors with rate-limit retries, a 404 means the
 vehicle has no price in that period, and any other failure becomes a dead-letter row.
 """
 
@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemart.plans.vehicles.mart import price_value
 from lakemart.sinks import control, tables
 from lakemart.sources.fetch import Transport, fetch_per_row, split_failures
 
@@ -78,14 +79,15 @@ def load_prices(
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     **options,
 ) -> DataFrame:
-    """Fetch prices for the vehicles of the work list not stored yet and insert them.
+    """Fetch prices for the vehicles of the work list without a readable one yet and insert them.
 
     Returns the inserted rows. The responses are checkpointed so each vehicle is fetched
     once although they are read twice (prices and dead letters).
     """
-    pending = work
-    if tables.exists(spark, bronze):
-        pending = work.join(tables.read(spark, bronze).select(*KEY), KEY, "left_anti").select(*work.columns)
+    pending, readable = work, price_value().isNotNull()
+    stored = tables.read(spark, bronze).select(*KEY, "valor") if tables.exists_for_write(spark, bronze) else None
+    if stored is not None:
+        pending = work.join(stored.where(readable), KEY, "left_anti").select(*work.columns)
     requests = price_requests(pending, base_url)
     if prepare is not None:
         requests = prepare(requests)
@@ -98,7 +100,9 @@ def load_prices(
         "id_referencia", "mes_referencia", "id_marca", "nome_marca", "id_modelo", "nome_modelo", "id_ano", "nome_ano",
         "valor", "modelo_fipe", "ano_modelo", "combustivel", "codigo_fipe", "mes_referencia_fipe", "dt_ingestao",
     )
-    inserted = tables.insert_new(spark, bronze, rows, KEY)
+    if stored is not None:  # an answer that still can't be read is there already
+        rows = rows.where(readable).union(rows.where(~readable).join(stored, KEY, "left_anti").select(*rows.columns))
+    inserted = tables.insert_new(spark, bronze, rows, [*KEY, "dt_ingestao"])
     tables.append(dead, dead_letters)
     summary = inserted.agg(F.max("id_referencia").alias("m"), F.count(F.lit(1)).alias("n")).first()
     if summary["n"]:

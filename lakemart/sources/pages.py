@@ -61,13 +61,13 @@ def reached_list_pages(resp: DataFrame) -> DataFrame:
     A start is a responded list page that no other responded page of the same endpoint names
     as ``next``. Pages up to distance d are known after about log2(d) rounds: each round adds
     the pages one jump away from the known ones, then doubles the jumps. A round that adds no
-    page ends the walk, also where a chain runs into a loop. Each round is checkpointed to cut
-    lineage; only one count per round reaches the driver.
+    page ends the walk, also where a chain runs into a loop. The links are read from the pages
+    once, and each round is checkpointed to cut lineage; only one count per round reaches the driver.
     """
     page = ["endpoint", "url"]
-    lists = resp.filter(F.col("doc.results").isNotNull()).select(*page, F.col("doc.next").alias("to"))
-    named = lists.filter("url != to").select("endpoint", F.col("to").alias("url"))
     checkpoint_root(resp.sparkSession)
+    lists = resp.filter(F.col("doc.results").isNotNull()).select(*page, F.col("doc.next").alias("to")).checkpoint()
+    named = lists.filter("url != to").select("endpoint", F.col("to").alias("url"))
     jumps = lists.join(lists.select("endpoint", F.col("url").alias("to")), ["endpoint", "to"], "left_semi").checkpoint()
     reached = lists.select(*page).join(named, page, "left_anti").checkpoint()
     before, known = 0, reached.count()

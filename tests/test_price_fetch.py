@@ -27,3 +27,18 @@ def test_prices_are_inserted_once_and_failures_kept(spark, scratch_dir):
     assert [("modelos/3/" in r.url, r.status) for r in tables.read(spark, dead).collect()] == [(True, 500)]
     again = load_prices(spark, work, Answers(), bronze, dead, state, dt.datetime(2025, 1, 2), "https://x.test", sleep=lambda s: None)
     assert again.count() == 0 and tables.read(spark, bronze).count() == 1
+
+
+def test_a_vehicle_with_an_unreadable_price_is_asked_until_one_can_be_read(spark, scratch_dir):
+    work = spark.createDataFrame([(320, "maio/2024", 1, "B", m, f"m{m}", "2020-1", "2020 Gasolina") for m in (1, 2)], WORK)
+    stored = []
+    for day, price in enumerate(["null", '"R$ ?"', '"R$ 9.500,00"', '"R$ 1,00"'], 1):  # made-up answers for model 2
+
+        def answer(url, attempt, row, price=price):
+            return 200, '{"price": %s}' % (price if row["id_modelo"] == 2 else '"R$ 10.000,00"')
+
+        paths = [f"{scratch_dir}/{name}" for name in "bdc"]
+        load_prices(spark, work, answer, *paths, dt.datetime(2025, 1, day), "https://x.test", sleep=lambda s: None)
+        stored.append(sorted((r.id_modelo, r.valor or "") for r in tables.read(spark, paths[0]).collect()))
+    first = [(1, "R$ 10.000,00"), (2, "")]
+    assert stored == [first, first, [*first, (2, "R$ 9.500,00")], [*first, (2, "R$ 9.500,00")]]
