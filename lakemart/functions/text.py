@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +38,20 @@ def is_blank(c) -> Column:
     """True when the value is null or only spaces."""
     c = as_col(c)
     return c.isNull() | (F.trim(c) == "")
+
+
+@cache
+def _accented() -> tuple[str, str]:
+    """All letters that decompose into one of A-Z or a-z and accents, and those letters."""
+    bases = {chr(i): unicodedata.normalize("NFD", chr(i))[0] for i in range(128, sys.maxunicode + 1)}
+    found = {letter: base for letter, base in bases.items() if base.isascii() and base.isalpha()}
+    return "".join(found), "".join(found.values())
+
+
+def letters_and_digits(c) -> Column:
+    """A text's letters A-Z without accents and in upper case, and its digits 0-9; null if it has none.
+
+    Texts that differ only in case, accents, spaces or punctuation give the same result.
+    """
+    bare = F.upper(F.regexp_replace(F.translate(as_col(c), *_accented()), "[^A-Za-z0-9]", ""))
+    return F.nullif(bare, F.lit(""))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 import datetime as dt
 
 from lakemart.operators.incremental import month_work_list
-from lakemart.plans.legislature import loads
+from lakemart.plans.legislature import findings, loads
 from lakemart.plans.legislature import queries as q
 from lakemart.plans.legislature.mart import LegislatureMart
 from lakemart.session import Tables, run_folder
@@ -182,3 +182,24 @@ def expense_load_control(spark: SparkSession, root: str, as_of: dt.date = dt.dat
     dead, state = f"{folder}/dead_letters", f"{folder}/controle"
     record_outcomes(spark, raw.expense_requests, dead, state)
     return next_requests(spark, raw.deputies, raw.expense_requests, dead, state, as_of)
+
+
+def supplier_resolution(spark: SparkSession, root: str) -> DataFrame:
+    return findings.supplier_resolution(mart(spark, root))
+
+
+def atypical_spending(spark: SparkSession, root: str) -> DataFrame:
+    return findings.atypical_spending(mart(spark, root))
+
+
+def deputy_groups(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return findings.deputy_groups(mart(spark, root), k)
+
+
+def expense_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Load every expense load's changes into a new stored feed and read it back."""
+    from lakemart.plans.legislature.change_feed import load_changes
+
+    folder = run_folder(spark, "expense_change_feed")
+    load_changes(spark, mart(spark, root).expenses, f"{folder}/feed", f"{folder}/controle")
+    return spark.read.parquet(f"{folder}/feed")

@@ -105,3 +105,10 @@ def vehicles_job(spark: SparkSession, root: str) -> DataFrame:
     from lakemart.session import run_folder
 
     return job.run(spark, root, run_folder(spark, "vehicles_job"))
+
+
+def price_forecast(spark: SparkSession, root: str, horizonte: int = 6) -> DataFrame:
+    """Write forecasts and their back-test into a fresh warehouse folder; the forecasts."""
+    from lakemart.plans.vehicles.forecast import publish_forecasts
+
+    return publish_forecasts(spark, fact_preco_fipe(spark, root), run_folder(spark, "price_forecast"), horizonte)

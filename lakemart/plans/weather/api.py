@@ -116,3 +116,11 @@ def cleaned_geocoding_localidades(spark: SparkSession, root: str) -> DataFrame:
 
     answers = Tables(spark, root).landed_responses.filter(F.col("endpoint") == "geocoding")
     return load_localities(spark, answers, run_folder(spark, "cleaned_geocoding_localidades"))
+
+
+def air_quality_alerts(spark: SparkSession, root: str, limite: float = 15.0) -> DataFrame:
+    """Load all fetches of air quality into new tables; the episodes of critical air."""
+    from lakemart.plans.weather.alerts import load_alerts
+    from lakemart.session import run_folder
+
+    return load_alerts(spark, mart(spark, root).air, run_folder(spark, "air_quality_alerts"), limite)
