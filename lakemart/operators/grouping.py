@@ -17,8 +17,8 @@ def _distance(values: Column, centre: Column) -> Column:
 
 def _nearest(centres: Centres) -> Column:
     """(``distance``, ``centre``) of the nearest centre; the first of equally near ones."""
-    each = F.transform(F.lit(centres), lambda c, i: F.struct(_distance(F.col("values"), c).alias("distance"), i.alias("centre")))
-    return F.array_min(each)
+    each = F.transform(F.lit(centres), lambda c, i: F.struct(_distance(F.col("values"), c), i))
+    return F.array_min(each).cast("struct<distance:double,centre:int>")
 
 
 def _filled(profiles: DataFrame, key: str, centres: Centres, k: int) -> Centres:

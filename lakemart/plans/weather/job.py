@@ -30,9 +30,10 @@ DIMENSION_KEYS = {
 MONTH = "mes_particao"
 
 
-def load_series(spark: SparkSession, fetched: DataFrame, path: str, state: str, process: str) -> None:
-    """Upsert one fetched series on (latitude, longitude, time) and record the load."""
-    batch = m.latest_fetch(require_non_empty(fetched, process))
+def load_series(spark: SparkSession, fetched: DataFrame, path: str, state: str, process: str, allow_empty: bool = False) -> None:
+    """Upsert one fetched series on (latitude, longitude, time) and record the load. Fails without rows
+    unless ``allow_empty``."""
+    batch = m.latest_fetch(fetched if allow_empty else require_non_empty(fetched, process))
     tables.upsert_partitioned(spark, path, batch, m.SERIES_KEY, MONTH, F.substring("time", 1, 7))
     stored = tables.read(spark, path)
     parsed = F.coalesce(iso_timestamp("time", with_seconds=False), iso_date("time").cast("timestamp_ntz"))
@@ -44,12 +45,12 @@ def bronze(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return read_dataset(spark, warehouse, name).drop(MONTH)
 
 
-def run(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
+def run(spark: SparkSession, root: str, warehouse: str, allow_empty: bool = False) -> DataFrame:
     raw = Tables(spark, root)
     w, state = warehouse, f"{warehouse}/controle"
-    load_series(spark, conform(raw.weather_daily, m.OBSERVATION_SCHEMA), f"{w}/historical_weather_upsert", state, "historical_weather")
-    load_series(spark, conform(raw.forecasts, m.FORECAST_SCHEMA), f"{w}/daily_forecast_upsert", state, "daily_forecast")
-    load_series(spark, conform(raw.air_quality, m.AIR_SCHEMA), f"{w}/air_quality_upsert", state, "air_quality")
+    load_series(spark, conform(raw.weather_daily, m.OBSERVATION_SCHEMA), f"{w}/historical_weather_upsert", state, "historical_weather", allow_empty)
+    load_series(spark, conform(raw.forecasts, m.FORECAST_SCHEMA), f"{w}/daily_forecast_upsert", state, "daily_forecast", allow_empty)
+    load_series(spark, conform(raw.air_quality, m.AIR_SCHEMA), f"{w}/air_quality_upsert", state, "air_quality", allow_empty)
 
     publish(w, "cleaned_historical_weather", m.clean_observations(bronze(spark, w, "historical_weather_upsert")))
     publish(w, "cleaned_daily_forecast", m.clean_forecasts(bronze(spark, w, "daily_forecast_upsert")))

@@ -90,6 +90,14 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (), files:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _keep_columns(df, path, partition_by)
+
+
+def _keep_columns(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Give a partitioned table without rows one file without rows, so that it can be read."""
+    if partition_by and not exists(df.sparkSession, path):
+        nowhere = "/".join(f"{c}=__HIVE_DEFAULT_PARTITION__" for c in partition_by)
+        df.drop(*partition_by).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{nowhere}")
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -132,6 +140,7 @@ def _publish_partitions(spark: SparkSession, path: str, change: str) -> None:
         folder = f"{path.rstrip('/')}/{folder_of(part_col, value)}"
         if exists(spark, folder):
             overwrite(rows.drop(part_col).limit(0), folder)
+    _keep_columns(rows, path, [part_col])
 
 
 def append(df: DataFrame, path: str) -> None:
@@ -267,3 +276,4 @@ def materialize(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _keep_columns(df, path, partition_by)
