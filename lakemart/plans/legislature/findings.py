@@ -3,7 +3,9 @@ in a category, and which deputies spend alike."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.text import letters_and_digits
@@ -36,15 +38,16 @@ def atypical_spending(mart: LegislatureMart, deviations: float = 2.0) -> DataFra
     """Deputies whose net spend in a category and month exceeds the mean of all deputies by more than
     ``deviations`` standard deviations.
 
-    The window holds one total per deputy, whatever the number of documents.
+    Means are combined before they are shuffled, so a category that most deputies use is no burden.
     """
     month = ["ano", "mes", "tipo_despesa"]
     totals = mart.cleaned_expenses_with("tipo_despesa", "valor_liquido").groupBy("id_deputado", *month).agg(
         F.sum("valor_liquido").cast("decimal(25,2)").alias("total_liquido")
     )
-    total, peers = F.col("total_liquido").cast("double"), Window.partitionBy(*month)
-    judged = totals.withColumns({"media": F.avg(total).over(peers), "desvio": F.stddev_samp(total).over(peers)})
-    alerts = judged.filter(total - (F.col("media") + deviations * F.col("desvio")) >= 0.01)
+    total = F.col("total_liquido").cast("double")
+    peers = totals.groupBy(*[F.col(c).alias(f"_{c}") for c in month]).agg(F.avg(total).alias("media"), F.stddev_samp(total).alias("desvio"))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in month])
+    alerts = totals.join(peers, same).filter(total - (F.col("media") + deviations * F.col("desvio")) >= 0.01)
     deputies = mart.dim_deputado.select(F.col("id").alias("id_deputado"), "nome", "sigla_partido")
     return alerts.join(deputies, "id_deputado", "left").select(
         "id_deputado", "nome", "sigla_partido", *month, "total_liquido", "media", "desvio"
