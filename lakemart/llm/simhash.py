@@ -61,6 +61,9 @@ def close_pairs(distinct: DataFrame, distance: int = DISTANCE, segments: int = S
 
     ``distinct`` holds each fingerprint once. Of ``segments`` parts, one differs in at most
     ``distance // segments`` bits, so looking up balls of that radius misses no pair.
+
+    There are many times more lookups than fingerprints, which Spark's size estimates leave out. The
+    join is therefore told to sort and merge, or it would send all lookups to the driver to broadcast.
     """
     width, radius = 64 // segments, distance // segments
     if 64 % segments:
@@ -74,7 +77,7 @@ def close_pairs(distinct: DataFrame, distance: int = DISTANCE, segments: int = S
     probes = table.select(F.col("b").alias("a"), "s", F.explode(F.lit(_ball(width, radius))).alias("off"), "v")
     probes = probes.select("a", "s", F.col("v").bitwiseXOR(F.col("off")).alias("v"))
     near = (probes["s"] == table["s"]) & (probes["v"] == table["v"]) & (F.col("a") < F.col("b"))
-    return probes.join(table, near & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)).select("a", "b")
+    return probes.hint("merge").join(table, near & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)).select("a", "b")
 
 
 def near_duplicates(

@@ -181,6 +181,13 @@ def test_close_pairs_at_every_distance(spark):
     assert found == expected
 
 
+def test_lookups_of_close_pairs_are_never_broadcast(spark):
+    """Spark takes the many lookups of each fingerprint for a small table."""
+    distinct = spark.range(1000).select(F.xxhash64("id").alias("bits"))
+    plan = simhash.close_pairs(distinct)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(1, 40)] + [(7, 7), (800, 801), (801, 802), (802, 800)]
     frame = spark.createDataFrame(links, "a long, b long")
