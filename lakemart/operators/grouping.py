@@ -38,6 +38,17 @@ def _filled(profiles: DataFrame, key: str, centres: Centres, k: int) -> Centres:
     return centres
 
 
+def _members(profiles: DataFrame, centres: Centres) -> tuple[dict[int, list[float]], dict[int, int]]:
+    """The mean and the number of the profiles nearest to each centre, for centres that have any.
+
+    A round is one small job: each task hands on one row per centre, and the driver sorts them.
+    """
+    means = [F.avg(F.get("values", F.lit(i))).alias(f"mean{i}") for i in range(len(centres[0]))]
+    placed = profiles.select(_nearest(centres)["centre"].alias("centre"), "values")
+    rows = sorted(placed.groupBy("centre").agg(F.count("*"), *means).collect(), key=lambda row: row["centre"])
+    return {row[0]: list(row[2:]) for row in rows}, {row[0]: row[1] for row in rows}
+
+
 def similar_groups(profiles: DataFrame, key: str, k: int, max_rounds: int = 300) -> DataFrame:
     """(``key``, ``group``, ``members``, ``distance``): each row of ``profiles`` in one of ``k`` groups.
 
@@ -54,13 +65,7 @@ def similar_groups(profiles: DataFrame, key: str, k: int, max_rounds: int = 300)
     if not centres:
         return profiles.select(key, F.lit(0).alias("group"), F.lit(0).cast("long").alias("members"), F.lit(0.0).alias("distance"))
     for _ in range(max_rounds):
-        placed = profiles.select(_nearest(centres)["centre"].alias("centre"), F.posexplode("values"))
-        rows = placed.groupBy("centre", "pos").agg(F.avg("col").alias("mean"), F.count("col").alias("n")).orderBy("centre", "pos").collect()
-        means: dict[int, list[float]] = {}
-        sizes = {}
-        for row in rows:
-            means.setdefault(row["centre"], []).append(row["mean"])
-            sizes[row["centre"]] = row["n"]
+        means, sizes = _members(profiles, centres)
         moved = max(abs(a - b) for i, mean in means.items() for a, b in zip(mean, centres[i]))
         if moved < 1e-9 and len(means) == len(centres):
             break

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.text import letters_and_digits
 from lakemart.operators.grouping import similar_groups
 from lakemart.plans.legislature.mart import LegislatureMart
+from lakemart.session import checkpoint_root
 
 
 def supplier_resolution(mart: LegislatureMart) -> DataFrame:
@@ -56,8 +57,12 @@ def atypical_spending(mart: LegislatureMart, deviations: float = 2.0) -> DataFra
 
 def deputy_groups(mart: LegislatureMart, k: int = 5) -> DataFrame:
     """Deputies in ``k`` groups of similar spending: what share of their documents' value falls into each
-    category. There are few categories, so a deputy's shares fit one row and their names the driver."""
+    category. There are few categories, so a deputy's shares fit one row and their names the driver.
+
+    The sums are checkpointed, so that the expenses are read once for names and shares."""
     spent = mart.cleaned_expenses_with("tipo_despesa").groupBy("id_deputado", "tipo_despesa").agg(F.sum("valor_documento").alias("v"))
+    checkpoint_root(spent.sparkSession)
+    spent = spent.checkpoint()
     kinds = sorted((r[0] for r in spent.select("tipo_despesa").distinct().collect()), key=lambda kind: (kind is not None, kind or ""))
     per_kind = [
         F.coalesce(F.sum(F.when(F.col("tipo_despesa").eqNullSafe(F.lit(kind)), F.col("v"))).cast("double"), F.lit(0.0)) for kind in kinds
