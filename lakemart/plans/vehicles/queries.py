@@ -150,35 +150,38 @@ def top_appreciation(mart: VehiclesMart, back: int = 6, k: int = 20) -> DataFram
 
 
 def price_history(mart: VehiclesMart, nome_marca: str, nome_modelo: str, ano_modelo: int) -> DataFrame:
-    """Price per period of one brand, model and model year through the four dimensions."""
+    """Price per period of one brand, model and model year through the four dimensions.
+
+    The few vehicles meant are found first. Facts are joined to them in a hash join of shuffled
+    rows, since Spark takes well compressed facts for a small table and would broadcast them all.
+    """
     vehicles = mart.dim_veiculo.filter(F.col("ano_modelo") == F.lit(ano_modelo)).select(
         "sk_veiculo", "id_marca", "id_modelo", "ano_modelo", "combustivel", "codigo_fipe"
     )
     brands = mart.dim_marca.filter(F.col("nome_marca") == F.lit(nome_marca))
     models = mart.dim_modelo.filter(F.col("nome_modelo") == F.lit(nome_modelo)).select("id_modelo", "nome_modelo")
     periods = mart.dim_referencia.select("id_referencia", "ano_mes_referencia")
-    joined = (
-        mart.fact_preco_fipe.join(vehicles, "sk_veiculo")
-        .join(brands, "id_marca")
-        .join(models, "id_modelo")
-        .join(periods, "id_referencia")
-    )
+    meant = vehicles.join(brands, "id_marca").join(models, "id_modelo")
+    joined = mart.fact_preco_fipe.join(meant.hint("shuffle_hash"), "sk_veiculo").join(periods, "id_referencia")
     return joined.select(
         "nome_marca", "nome_modelo", "ano_modelo", "combustivel", "codigo_fipe", "ano_mes_referencia", "valor_fipe"
     )
 
 
 def most_priced_vehicle(mart: VehiclesMart) -> tuple[str, str, int] | None:
-    """(brand name, model name, model year) with the most price facts; ties to the smallest."""
+    """(brand name, model name, model year) with the most price facts; ties to the smallest.
+
+    Facts are counted per vehicle key before they meet the dimensions.
+    """
     counts = (
-        mart.fact_preco_fipe.join(mart.dim_veiculo, "sk_veiculo")
+        mart.fact_preco_fipe.groupBy("sk_veiculo").agg(F.count("*").alias("_n")).join(mart.dim_veiculo, "sk_veiculo")
         .join(mart.dim_modelo.select("id_modelo", F.col("nome_modelo").alias("_modelo")), "id_modelo")
         .join(mart.dim_marca.select("id_marca", F.col("nome_marca").alias("_marca")), "id_marca")
         .filter(F.col("_marca").isNotNull() & F.col("_modelo").isNotNull() & F.col("ano_modelo").isNotNull())
         .groupBy("_marca", "_modelo", "ano_modelo")
-        .count()
+        .agg(F.sum("_n").alias("_n"))
     )
-    row = counts.orderBy(F.desc("count"), "_marca", "_modelo", "ano_modelo").first()
+    row = counts.orderBy(F.desc("_n"), "_marca", "_modelo", "ano_modelo").first()
     return None if row is None else (row["_marca"], row["_modelo"], row["ano_modelo"])
 
 

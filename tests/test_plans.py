@@ -63,3 +63,11 @@ def test_breeding_pairs_limits_groups_before_the_shuffle(spark, data_dir):
 
     plan = physical(api.breeding_pairs(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan
+
+
+def test_price_history_never_broadcasts_the_facts(spark, data_dir):
+    from lakemart.plans.vehicles import api, queries
+
+    plan = physical(queries.price_history(api.mart(spark, f"{data_dir}/sf0.001"), "a", "b", 2020))
+    by_vehicle = [line for line in plan.splitlines() if "HashJoin [sk_veiculo" in line]
+    assert by_vehicle and all("ShuffledHashJoin" in line and "BuildRight" in line for line in by_vehicle)
