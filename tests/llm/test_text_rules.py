@@ -188,6 +188,21 @@ def test_lookups_of_close_pairs_are_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_one_of_each_group_stays_without_broadcasting_lookups(spark, monkeypatch):
+    """The search inside ``keep_one_of_each``, over stored fingerprints whose size Spark knows."""
+    plans, search = [], simhash.close_pairs
+
+    def watched(*args):
+        pairs = search(*args)
+        plans.append(pairs._jdf.queryExecution().executedPlan().toString())
+        return pairs
+
+    monkeypatch.setattr(simhash, "close_pairs", watched)
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat('made up text ', id % 20) AS text")
+    assert simhash.keep_one_of_each(docs).count() == 20
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(1, 40)] + [(7, 7), (800, 801), (801, 802), (802, 800)]
     frame = spark.createDataFrame(links, "a long, b long")
