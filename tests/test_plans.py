@@ -71,3 +71,15 @@ def test_price_history_never_broadcasts_the_facts(spark, data_dir):
     plan = physical(queries.price_history(api.mart(spark, f"{data_dir}/sf0.001"), "a", "b", 2020))
     by_vehicle = [line for line in plan.splitlines() if "HashJoin [sk_veiculo" in line]
     assert by_vehicle and all("ShuffledHashJoin" in line and "BuildRight" in line for line in by_vehicle)
+
+
+def test_copies_of_expenses_are_collapsed_after_the_shuffle_only(spark, data_dir):
+    """A task that reads a large file would otherwise hold all its rows at once."""
+    from lakemart.plans.legislature import api
+
+    for query in (api.top_suppliers, api.dim_tipo_despesa, api.atypical_spending):
+        plan = physical(query(spark, f"{data_dir}/sf0.001"))
+        for below in plan.split("REPARTITION_BY_COL")[1:]:
+            scan = below.split("FileScan")[0]
+            assert "HashAggregate" not in scan.split("Exchange")[0], query.__name__
+        assert "REPARTITION_BY_COL" in plan, query.__name__
