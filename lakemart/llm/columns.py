@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from lakemart.session import checkpoint_root, run_folder
+from lakemart import session
+from lakemart.session import checkpoint_root
 
 #: A word is a run of characters other than ASCII white space.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -44,9 +45,7 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def written(rows: DataFrame) -> DataFrame:
     """``stored``, as a compressed table of which later reads take only the columns they use."""
-    folder = run_folder(rows.sparkSession, "corpus")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return session.written(rows, "corpus")
 
 
 def add_columns(

@@ -29,3 +29,10 @@ def test_a_duplicated_dimension_key_stops_the_run(spark, scratch_dir):
     require_unique_keys(spark, scratch_dir, {"dim_y": "k"})
     with pytest.raises(ValueError):
         require_unique_keys(spark, scratch_dir, {"dim_x": "k", "dim_y": "k"})
+
+
+def test_stars_are_checked_on_expenses_cleaned_once(spark, data_dir):
+    from lakemart.plans.control import star_integrity_check
+
+    read = star_integrity_check(spark, f"{data_dir}/sf0.001").inputFiles()
+    assert read and not any("expenses.parquet" in file for file in read)
