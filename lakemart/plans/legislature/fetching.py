@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lakemart.operators.payloads import fill_defaults, stamp, unwrap_records
 from lakemart.plans.legislature.loads import EXPENSE_MONTH, expense_month
 from lakemart.plans.legislature.mart import EXPENSE_SCHEMA
+from lakemart.session import written
 from lakemart.sinks import control, tables
 from lakemart.sources.fetch import Transport, fetch_per_row, numbered_pages, split_failures
 
@@ -81,16 +82,16 @@ def fetch_expense_pages(
     of each month in parallel. One row per page request.
 
     ``prepare`` may add columns to each batch of requests before it is fetched (per-request
-    credentials, or recorded answers in tests); the transport receives the whole row. Both
-    rounds are checkpointed, so each page is fetched once even though the responses are
-    read twice (decoded rows and dead letters).
+    credentials, or recorded answers in tests); the transport receives the whole row. Each
+    round is written once, so each page is fetched once even though the responses are read
+    several times, mostly without their bodies.
     """
     prepare = prepare or (lambda df: df)
-    first = fetch_per_row(prepare(requests), "url", transport, keep=MONTH, **options).checkpoint()
+    fetched = lambda df: written(fetch_per_row(prepare(df), "url", transport, keep=MONTH, **options), "expense_pages", "zstd")
+    first = fetched(requests)
     more = first.filter((F.col("status") == 200) & (last_page() > 1)).select(*MONTH, "url", last_page().alias("_last"))
     rest = numbered_pages(more, "url", F.col("_last")).select(*MONTH, "url")
-    others = fetch_per_row(prepare(rest), "url", transport, keep=MONTH, **options)
-    return first.unionByName(others).checkpoint()
+    return first.unionByName(fetched(rest))
 
 
 def decode_expenses(responses: DataFrame, at: dt.datetime) -> DataFrame:
@@ -126,7 +127,9 @@ def load_expense_months(
     ok, dead = split_failures(responses, empty_ok=[NO_EXPENSES])
     failed_months = dead.select(*MONTH).distinct()
     complete = work_list.select(*MONTH).distinct().join(failed_months, MONTH, "left_anti")
-    loaded = decode_expenses(ok, at).join(complete, MONTH, "left_semi")
+    loaded = decode_expenses(ok, at)
+    if not dead.isEmpty():  # else every month is complete, and its rows need not be moved to find out
+        loaded = loaded.join(complete, MONTH, "left_semi")
     staging = f"{bronze.rstrip('/')}_batches/{at.strftime('%Y%m%dT%H%M%S')}"
     tables.overwrite(loaded, staging)
     batch = spark.read.parquet(staging)
