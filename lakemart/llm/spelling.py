@@ -144,8 +144,11 @@ def neighbours(words: DataFrame) -> DataFrame:
 
     pairs = words.select("word", "n", F.col("word").alias("near"), F.col("n").alias("near_n")).limit(0)
     for hits in found:
-        pairs = pairs.union(hits.select(word("s"), "n", word("ends.near"), "ends.near_n"))
-    return pairs.union(pairs.select("near", "near_n", "word", "n")).distinct()
+        one, other = (word("s"), F.col("n")), (word("ends.near"), F.col("ends.near_n"))
+        both = [F.struct(*[c.alias(name) for c, name in zip(a + b, pairs.columns)]) for a, b in ((one, other), (other, one))]
+        pairs = pairs.union(hits.select(F.inline(F.array(*both))))
+    # Dealt out by word, so that neither the distinct nor a count for each word shuffles them again.
+    return pairs.repartition("word").distinct()
 
 
 def group_variants(words: DataFrame, times: int = TIMES) -> DataFrame:

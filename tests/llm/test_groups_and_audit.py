@@ -130,6 +130,13 @@ def test_variants_equal_comparing_all_words(spark):
     assert spelling.group_variants(words.limit(0)).count() == 0
 
 
+def test_pairs_of_near_words_are_shuffled_once(spark):
+    words = spark.createDataFrame([("lettering", 30), ("letterings", 2), ("lettexing", 3)], "word string, n long")
+    counts = spelling.neighbours(words).groupBy("word").count()
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {tuple(r) for r in counts.collect()} == {("lettering", 2), ("letterings", 1), ("lettexing", 1)}
+
+
 def test_words_are_whole_runs_of_letters(spark):
     texts = [None, "", "Hundert hundert-HUNDERT1hundert", "ÀHUNDERT àhundert àhundert", "Łhundert \U0001f600 hundertx", "hundertx", "a×bcdefg a×bcdefg"]
     texts.append("verylongrun" * 2_000 + " " + "verylongrun" * 2_000)
